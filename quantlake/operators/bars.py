@@ -72,13 +72,18 @@ def bar_state(
     trades: DataFrame,
     interval: str = "5 minutes",
     tiebreak: Sequence[str] = DEFAULT_TIEBREAK,
+    extra_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Per symbol and bucket: the mergeable state of its bar (see :func:`merge_bar_state`)."""
+    """Per symbol and bucket: the mergeable state of its bar (see :func:`merge_bar_state`).
+
+    ``extra_keys`` split the state further, e.g. by the batch file the trades
+    came from, so one source's contribution can be replaced on its own.
+    """
     price = F.col("price")
     trade = F.when(price.isNotNull(), F.struct("event_time", *tiebreak, price.alias("price")))
     return (
         trades.where(F.col("symbol").isNotNull() & F.col("event_time").isNotNull())
-        .groupBy("symbol", bucket_start("event_time", interval).alias("bar_start_time"))
+        .groupBy("symbol", bucket_start("event_time", interval).alias("bar_start_time"), *extra_keys)
         .agg(
             F.min(trade).alias("first_trade"),
             F.max(trade).alias("last_trade"),
@@ -88,7 +93,7 @@ def bar_state(
             F.count(price).alias("num_trades"),
         )
         .withColumn("day", utc_day("bar_start_time"))
-        .select(*STATE_COLUMNS)
+        .select(*STATE_COLUMNS, *extra_keys)
     )
 
 

@@ -86,3 +86,15 @@ QUARANTINE = T.StructType([
     T.StructField("symbol_text", T.StringType()),
     T.StructField("reason", T.StringType()),
 ])
+
+LATEST_CLOSE = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("last_bar_time", T.TimestampType()),
+    T.StructField("last_close", T.DoubleType()),
+])
+
+TRADE_COUNTS = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("n_trades", T.LongType()),
+    T.StructField("total_size", T.LongType()),
+])

@@ -17,6 +17,13 @@ RECOMMENDED_CONF = {
 }
 
 
+def use_utc(spark: SparkSession) -> SparkSession:
+    """Render timestamps in UTC, the time zone of every lake table."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the recommended runtime settings to an existing session."""
     for key, value in RECOMMENDED_CONF.items():

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quantlake import schemas
+from quantlake.session import use_utc
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,7 +13,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; with a schema, no footer inference is needed."""
+    """Read ``<data_dir>/<name>.parquet``; with a schema, no footer inference is needed.
+
+    All lake times are UTC, so the session renders timestamps in UTC.
+    """
+    use_utc(spark)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
