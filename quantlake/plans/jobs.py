@@ -3,8 +3,9 @@
 Every job is safe to repeat. Curated tables are rewritten whole or by day
 partition (dynamic overwrite), and partial state is keyed by the raw batch
 file it came from, so applying a batch twice replaces rather than adds.
-Counts for run reports come from ``Observation`` metrics collected during
-the writing job itself, or from cheap reads of the written tables.
+Counts for run reports come from Parquet metadata (row counts of the input
+files) and from cheap aggregate reads of the written tables, never from a
+second pass over the raw data.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake import schemas
@@ -38,7 +39,7 @@ BAR_STATE_PARTITIONS = ("day", "batch_file")
 
 @dataclass(frozen=True)
 class RunReport:
-    """Rows read and written by one job run."""
+    """Rows read (raw input rows) and written (rows and symbols of the output table) by one run."""
 
     job: str
     rows_in: int
@@ -73,13 +74,11 @@ def land_trades(spark: SparkSession, ticks: DataFrame, config: DataFrame, lake:
     """
     tracked = watchlist.require_nonempty(watchlist.tracked_symbols(config))
     require_rows(ticks, "raw ticks")
-    observed = Observation("landing")
     trades = watchlist.keep_tracked(valid_trades(ticks, keep_raw_columns=True), tracked)
-    trades = trades.observe(observed, F.count(F.lit(1)).alias("rows"))
     write_partitioned(trades, lake.raw_trades, BAR_STATE_PARTITIONS, sort_by=("symbol", "event_time"), dynamic=True)
     write_partitioned(quarantined_ticks(ticks), lake.quarantine, ("batch_file",), dynamic=True)
-    landed = int(observed.get["rows"])
-    return RunReport("land_trades", -1, landed, -1).log()
+    n_rows, n_symbols = _summary(read_landed_trades(spark, lake))
+    return RunReport("land_trades", ticks.count(), n_rows, n_symbols).log()
 
 
 def read_landed_trades(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -102,12 +101,10 @@ def build_bars(spark: SparkSession, ticks: DataFrame, lake: Lake, interval: str
     sorted for pruning.
     """
     require_rows(ticks, "raw trade batches")
-    observed = Observation("bars_input")
-    valid = valid_trades(ticks).observe(observed, F.count(F.lit(1)).alias("trades"))
-    bars = ohlcv_bars(valid, interval)
+    bars = ohlcv_bars(valid_trades(ticks), interval)
     write_partitioned(bars, lake.bars, ("day",), sort_by=("symbol", "bar_start_time"), cluster=True)
     n_bars, n_symbols = _summary(read_bars(spark, lake))
-    return RunReport("build_bars", int(observed.get["trades"]), n_bars, n_symbols).log()
+    return RunReport("build_bars", ticks.count(), n_bars, n_symbols).log()
 
 
 def read_bars(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -160,7 +157,7 @@ def build_features(spark: SparkSession, bars: DataFrame, lake: Lake) -> RunRepor
     features = feat.ml_features(bars)
     write_partitioned(features, lake.features, ("day",), sort_by=("symbol", "bar_start_time"), cluster=True)
     n_rows, n_symbols = _summary(read_features(spark, lake))
-    return RunReport("build_features", -1, n_rows, n_symbols).log()
+    return RunReport("build_features", bars.count(), n_rows, n_symbols).log()
 
 
 def read_features(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -174,12 +171,10 @@ def build_features_from_snapshots(spark: SparkSession, snapshots: DataFrame, lak
     Fails when no snapshot exists.
     """
     require_rows(snapshots, "bar snapshots")
-    observed = Observation("snapshot_bars")
-    bars = latest_bars_from_snapshots(snapshots).observe(observed, F.count(F.lit(1)).alias("bars"))
-    features = feat.ml_features(bars)
+    features = feat.ml_features(latest_bars_from_snapshots(snapshots))
     write_partitioned(features, lake.features, ("day",), sort_by=("symbol", "bar_start_time"), cluster=True)
     n_rows, n_symbols = _summary(read_features(spark, lake))
-    return RunReport("build_features_from_snapshots", int(observed.get["bars"]), n_rows, n_symbols).log()
+    return RunReport("build_features_from_snapshots", snapshots.count(), n_rows, n_symbols).log()
 
 
 def refresh_lake(spark: SparkSession, ticks: DataFrame, lake: Lake) -> tuple[RunReport, RunReport]:

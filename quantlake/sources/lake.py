@@ -119,7 +119,10 @@ def write_partitioned(
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned table with a fixed schema (partition columns keep their declared
     types, so a symbol folder ``0731`` stays the text ``"0731"``); missing files are an error."""
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    try:
+        df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException as err:
+        raise MissingInputError(f"no input files under {path}") from err
     require_files(df, path)
     return df.select(*schema.fieldNames())
 
