@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from quantlake.functions._cols import as_col
 
-# (?U) makes \s match every Unicode white-space character: tabs, no-break
-# spaces and ideographic spaces included, not only ASCII blanks.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark,
+# en quad through hair space (U+2000-U+200A), line separator, paragraph
+# separator, narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def unicode_trim(col) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(as_col(col), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.btrim(as_col(col), F.lit(UNICODE_WHITE_SPACE))
 
 
 def normalize_symbol(col) -> Column:
@@ -22,8 +28,7 @@ def normalize_symbol(col) -> Column:
 
     Upper-casing follows Unicode rules, so full-width letters stay full-width.
     """
-    s = F.upper(unicode_trim(col))
-    return F.when(s != F.lit(""), s)
+    return F.nullif(F.upper(unicode_trim(col)), F.lit(""))
 
 
 def ticker_items(col) -> Column:

@@ -14,7 +14,6 @@ from quantlake.functions._cols import as_col
 # Accepted ISO-8601 shape: date, 'T' or one space, time, optional fraction,
 # optional 'Z' or +hh:mm / -hh:mm offset. Anything else is not a time.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -46,7 +45,9 @@ def parse_iso_utc(col) -> Column:
     Impossible dates and times (Feb 30, hour 25) come back as NULL.
     """
     c = as_col(col)
-    with_zone = F.when(c.rlike(_HAS_OFFSET_PATTERN), c).otherwise(F.concat(c, F.lit("Z")))
+    # A valid text ends in 'Z', in a +hh:mm / -hh:mm offset, or in a digit (no offset).
+    has_offset = c.endswith(F.lit("Z")) | F.substring(c, -6, 1).isin("+", "-")
+    with_zone = F.when(has_offset, c).otherwise(F.concat(c, F.lit("Z")))
     return F.when(c.rlike(ISO_INSTANT_PATTERN), with_zone.try_cast("timestamp"))
 
 

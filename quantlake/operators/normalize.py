@@ -29,23 +29,36 @@ def normalized_trades(ticks: DataFrame) -> DataFrame:
     )
 
 
+def _parse_once(ticks: DataFrame, carried: list[str]) -> DataFrame:
+    """Parsed ``event_time`` and normalised ``symbol`` plus the ``carried`` raw columns.
+
+    The two parsed values come out of a one-element ``inline`` generator. A
+    filter on generator output is never rewritten into the generator's input,
+    so the parse runs once per row instead of once in the filter and again in
+    the projection that follows it.
+    """
+    parsed = F.struct(
+        parse_iso_utc("event_time").alias("event_time"),
+        normalize_symbol("symbol").alias("symbol"),
+    )
+    return ticks.select(*carried, F.inline(F.array(parsed)))
+
+
 def valid_trades(ticks: DataFrame, keep_raw_columns: bool = False) -> DataFrame:
     """Valid ticks with parsed time, normalised symbol and NaN-free price.
 
     ``size`` keeps its stored type. With ``keep_raw_columns`` the side, venue
     and source columns are carried along and ``day`` is added.
     """
-    cols = [
-        "batch_file",
-        "row_index",
-        parse_iso_utc("event_time").alias("event_time"),
-        normalize_symbol("symbol").alias("symbol"),
-        nan_to_null("price").alias("price"),
-        "size",
-    ]
-    if keep_raw_columns:
-        cols += ["side", "venue", "source"]
-    out = ticks.select(*cols).where(F.col("event_time").isNotNull() & F.col("symbol").isNotNull())
+    carried = ["batch_file", "row_index", "price", "size"] + (["side", "venue", "source"] if keep_raw_columns else [])
+    out = (
+        _parse_once(ticks, carried)
+        .where(F.col("event_time").isNotNull() & F.col("symbol").isNotNull())
+        .select(
+            "batch_file", "row_index", "event_time", "symbol", nan_to_null("price").alias("price"), "size",
+            *(["side", "venue", "source"] if keep_raw_columns else []),
+        )
+    )
     if keep_raw_columns:
         out = out.select(
             "batch_file", "row_index", "event_time", utc_day("event_time").alias("day"),
@@ -64,13 +77,14 @@ def rejection_reason(event_time_text, symbol_text):
 
 def quarantined_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks whose time or symbol cannot be used, with raw text and the reason."""
+    reason = F.struct(rejection_reason(F.col("event_time"), F.col("symbol")).alias("reason"))
     return (
         ticks.select(
             "batch_file",
             "row_index",
             F.col("event_time").alias("event_time_text"),
             F.col("symbol").alias("symbol_text"),
-            rejection_reason(F.col("event_time"), F.col("symbol")).alias("reason"),
+            F.inline(F.array(reason)),
         )
         .where(F.col("reason").isNotNull())
     )
