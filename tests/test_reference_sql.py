@@ -3,7 +3,7 @@ smallest sample and on the odd sample with nulls, repeats and repeated keys."""
 
 import pytest
 
-from conftest import assert_same_rows
+from sqlcompare import assert_same_rows
 from quantlake.plans import lake_queries, queries
 from quantlake.plans.reference_sql import reference_sql
 
