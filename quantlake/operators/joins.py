@@ -33,3 +33,8 @@ def anti_join_small(left: DataFrame, keys: DataFrame, on: str, max_rows: int = B
     if is_small(distinct_keys, max_rows):
         distinct_keys = F.broadcast(distinct_keys)
     return left.join(distinct_keys, on, "left_anti")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
+    return F.broadcast(df) if is_small(df, max_rows) else df

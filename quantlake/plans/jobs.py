@@ -13,14 +13,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantlake import schemas
 from quantlake.operators import features as feat
 from quantlake.operators import watchlist
 from quantlake.operators.bars import bar_state, bars_from_state, merge_bar_state, ohlcv_bars
-from quantlake.operators.joins import anti_join_small
+from quantlake.operators.joins import anti_join_small, broadcast_if_small
 from quantlake.operators.normalize import quarantined_ticks, valid_trades
 from quantlake.operators.snapshots import latest_bars_from_snapshots
 from quantlake.sources.lake import (
@@ -81,6 +81,23 @@ def land_trades(spark: SparkSession, ticks: DataFrame, config: DataFrame, lake:
     return RunReport("land_trades", ticks.count(), n_rows, n_symbols).log()
 
 
+def write_quarantine(spark: SparkSession, ticks: DataFrame, lake: Lake) -> RunReport:
+    """Write unusable tick records, with their reasons, to the quarantine folder
+    (partitioned by batch file; each batch file's partition is replaced whole)."""
+    write_partitioned(quarantined_ticks(ticks), lake.quarantine, ("batch_file",), dynamic=True)
+    return RunReport("write_quarantine", ticks.count(), read_quarantine(spark, lake).count(), -1).log()
+
+
+def save_watchlist_version(spark: SparkSession, config: DataFrame, edits: DataFrame, lake: Lake) -> DataFrame:
+    """Apply the form edits to the current config and append the result as the next
+    config version in the lake's watchlist folder; returns the saved row."""
+    edited = watchlist.apply_watchlist_edits(config, edits)
+    version = watchlist.new_config_version(config, watchlist.require_nonempty(edited))
+    version.write.mode("append").parquet(lake.watchlist)
+    newest = spark.read.schema(schemas.TICKER_CONFIG).parquet(lake.watchlist)
+    return watchlist.current_config(newest)
+
+
 def read_landed_trades(spark: SparkSession, lake: Lake) -> DataFrame:
     """The raw trade zone with its declared types."""
     return read_partitioned(spark, lake.raw_trades, schemas.TRADES)
@@ -93,15 +110,26 @@ def read_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
 
 # Bars ---------------------------------------------------------------------------------
 
-def build_bars(spark: SparkSession, ticks: DataFrame, lake: Lake, interval: str = "5 minutes") -> RunReport:
+def build_bars(
+    spark: SparkSession, ticks: DataFrame, lake: Lake, interval: str = "5 minutes", keep_state: bool = False,
+) -> RunReport:
     """Build bars from every raw tick batch and replace the curated bars table.
 
     Fails when there is no raw tick. Bars are written partitioned by day,
     range-clustered on (day, symbol, bar start) so each day holds few files
-    sorted for pruning.
+    sorted for pruning. With ``keep_state`` the mergeable bar state per batch
+    file is written too and the bars are derived from it, which later lets
+    :func:`apply_tick_batches` refresh single days.
     """
     require_rows(ticks, "raw trade batches")
-    bars = ohlcv_bars(valid_trades(ticks), interval)
+    if keep_state:
+        state_path = _bar_state_path(lake)
+        write_partitioned(bar_state_by_batch(valid_trades(ticks), interval), state_path, ("day",),
+                          sort_by=("symbol", "bar_start_time"), cluster=True)
+        stored = spark.read.parquet(state_path).withColumn("day", F.col("day").cast("date"))
+        bars = bars_from_state(merge_bar_state(stored.drop("batch_file")))
+    else:
+        bars = ohlcv_bars(valid_trades(ticks), interval)
     write_partitioned(bars, lake.bars, ("day",), sort_by=("symbol", "bar_start_time"), cluster=True)
     n_bars, n_symbols = _summary(read_bars(spark, lake))
     return RunReport("build_bars", ticks.count(), n_bars, n_symbols).log()
@@ -125,24 +153,33 @@ def apply_tick_batches(spark: SparkSession, ticks: DataFrame, lake: Lake, interv
     bars of a touched day are then re-derived from all state of that day,
     which makes the table equal to a full rebuild. Returns the touched days.
     """
+    return _apply_tick_batches(spark, ticks, lake, interval)[0]
+
+
+def _apply_tick_batches(spark: SparkSession, ticks: DataFrame, lake: Lake, interval: str):
+    """Touched days and the keys of the bars the incoming batches contribute to."""
+    state_path = _bar_state_path(lake)
+    if not table_exists(spark, state_path) and table_exists(spark, lake.bars):
+        raise RuntimeError("the bars table has no bar state; rebuild it with build_bars(..., keep_state=True)")
     new_state = bar_state_by_batch(valid_trades(ticks), interval)
     days = [r["day"] for r in new_state.select("day").distinct().collect()]
     if not days:
-        return []
-    state_path = _bar_state_path(lake)
-    combined = new_state
+        return [], None
+    combined = new_state.withColumn("_incoming", F.lit(True))
     if table_exists(spark, state_path):
         stored = spark.read.parquet(state_path).where(F.col("day").isin(days))
         stored = stored.withColumn("day", F.col("day").cast("date")).select(*new_state.columns)
         kept = anti_join_small(stored, ticks.select("batch_file"), "batch_file")
-        combined = kept.unionByName(new_state)
+        combined = kept.withColumn("_incoming", F.lit(False)).unionByName(combined)
     # Materialise (in the shared checkpoint folder) before overwriting the partitions it was read from.
     scratch_root(spark)
     combined = combined.checkpoint(eager=True)
-    write_partitioned(combined, state_path, ("day",), sort_by=("symbol", "bar_start_time"), dynamic=True)
-    merged = bars_from_state(merge_bar_state(combined.drop("batch_file")))
+    state = combined.drop("_incoming")
+    write_partitioned(state, state_path, ("day",), sort_by=("symbol", "bar_start_time"), dynamic=True)
+    merged = bars_from_state(merge_bar_state(state.drop("batch_file")))
     write_partitioned(merged, lake.bars, ("day",), sort_by=("symbol", "bar_start_time"), dynamic=True)
-    return days
+    changed = combined.where("_incoming").select("symbol", "bar_start_time").distinct()
+    return days, changed
 
 
 def bar_state_by_batch(valid: DataFrame, interval: str = "5 minutes") -> DataFrame:
@@ -177,50 +214,83 @@ def build_features_from_snapshots(spark: SparkSession, snapshots: DataFrame, lak
     return RunReport("build_features_from_snapshots", snapshots.count(), n_rows, n_symbols).log()
 
 
-def refresh_lake(spark: SparkSession, ticks: DataFrame, lake: Lake) -> tuple[RunReport, RunReport]:
+def refresh_lake(
+    spark: SparkSession, ticks: DataFrame, lake: Lake, keep_state: bool = False,
+) -> tuple[RunReport, RunReport]:
     """Scheduled end-to-end run: rebuild bars from all raw ticks, then features from the
     written bars. Both tables are replaced whole, so repeating the run, or rerunning
-    after a stop, yields the same tables."""
-    bars_report = build_bars(spark, ticks, lake)
+    after a stop, yields the same tables. ``keep_state`` prepares later incremental runs."""
+    bars_report = build_bars(spark, ticks, lake, keep_state=keep_state)
     features_report = build_features(spark, read_bars(spark, lake), lake)
     return bars_report, features_report
 
 
-def refresh_features_incremental(spark: SparkSession, lake: Lake, changed_days: list) -> list:
-    """Recompute only the feature rows that changed after bars changed on ``changed_days``.
+# Rows before a changed bar whose features it can alter: its own target needs
+# the bar before it, and 20-bar frames over one-bar returns reach 21 bars back.
+FEATURE_LOOKBACK_BARS = 21
+
 
-    A changed bar alters the target of the bar before it and the frames of
-    up to 20 bars after it, possibly on other days. Symbols with a bar on a
-    changed day are recomputed over their full bar history; rows are compared
-    with the stored table and only day partitions whose rows differ are
-    rewritten, each with its new rows (rows that no longer qualify vanish).
-    Returns the rewritten days.
+def refresh_features_incremental(spark: SparkSession, lake: Lake, changed_bars: DataFrame | None) -> list:
+    """Recompute only the feature rows that can change after the bars ``changed_bars``
+    (``symbol``, ``bar_start_time``) were added or revised.
+
+    Per symbol, with ``t`` its earliest changed bar, rows from the bar before
+    ``t`` onward may change, and computing them needs 21 more bars of history.
+    Those bounds come from a per-symbol top-21 (partially limited before the
+    shuffle), so only that region is recomputed. The fresh rows are compared
+    with the stored ones; only day partitions whose rows differ are rewritten
+    (rows that no longer qualify vanish). Returns the rewritten days.
     """
-    if not changed_days:
+    if changed_bars is None:
         return []
+    key = ["symbol", "bar_start_time"]
     bars = read_bars(spark, lake)
-    symbols = bars.where(F.col("day").isin(changed_days)).select("symbol").distinct()
-    fresh = feat.ml_features(bars.join(symbols, "symbol", "left_semi"))
     if not table_exists(spark, lake.features):
-        write_partitioned(fresh, lake.features, ("day",), sort_by=("symbol", "bar_start_time"), dynamic=True)
+        fresh = feat.ml_features(bars)
+        write_partitioned(fresh, lake.features, ("day",), sort_by=key, cluster=True)
         return [r["day"] for r in fresh.select("day").distinct().collect()]
+    scratch_root(spark)
+    first_change = changed_bars.groupBy("symbol").agg(F.min("bar_start_time").alias("_t")).checkpoint(eager=True)
+    if first_change.limit(1).count() == 0:
+        return []
+    earlier = bars.select(*key).join(broadcast_if_small(first_change), "symbol").where(F.col("bar_start_time") < F.col("_t"))
+    recent_first = Window.partitionBy("symbol").orderBy(F.col("bar_start_time").desc())
+    history = (
+        earlier.withColumn("_n", F.row_number().over(recent_first))
+        .where(F.col("_n") <= FEATURE_LOOKBACK_BARS)
+        .groupBy("symbol")
+        .agg(F.min("bar_start_time").alias("_from"), F.max("bar_start_time").alias("_out"))
+    )
+    bounds = (
+        first_change.join(history, "symbol", "left")
+        .select("symbol", F.coalesce("_from", "_t").alias("_from"), F.coalesce("_out", "_t").alias("_out"))
+        .checkpoint(eager=True)
+    )
+    bounds_b = broadcast_if_small(bounds)
+    region = bars.join(bounds_b, "symbol").where(F.col("bar_start_time") >= F.col("_from")).select(*schemas.BAR_COLUMNS)
+    fresh = (
+        feat.ml_features(region).join(bounds_b, "symbol")
+        .where(F.col("bar_start_time") >= F.col("_out")).select(*schemas.FEATURE_COLUMNS)
+    )
     stored = read_features(spark, lake)
-    stored_affected = stored.join(symbols, "symbol", "left_semi")
-    key = ["symbol", "bar_start_time"]
-    diff = (
-        fresh.select(*schemas.FEATURE_COLUMNS).exceptAll(stored_affected.select(*schemas.FEATURE_COLUMNS))
-        .select("day")
-        .unionByName(stored_affected.select(*schemas.FEATURE_COLUMNS).exceptAll(fresh.select(*schemas.FEATURE_COLUMNS)).select("day"))
+    stored_region = (
+        stored.join(bounds_b, "symbol").where(F.col("bar_start_time") >= F.col("_out")).select(*schemas.FEATURE_COLUMNS)
+    )
+    diff_days = (
+        fresh.exceptAll(stored_region).select("day")
+        .unionByName(stored_region.exceptAll(fresh).select("day"))
         .distinct()
     )
-    days = [r["day"] for r in diff.collect()]
+    days = [r["day"] for r in diff_days.collect()]
     if not days:
         return []
-    # New content of a rewritten day: fresh rows of recomputed symbols plus stored rows of the others.
-    keep_others = stored.where(F.col("day").isin(days)).join(symbols, "symbol", "left_anti")
-    new_days = fresh.where(F.col("day").isin(days)).unionByName(keep_others.select(*fresh.columns))
-    scratch_root(spark)
-    staged = new_days.checkpoint(eager=True)
+    # New content of a rewritten day: stored rows outside the recomputed region plus fresh rows.
+    outside = (
+        stored.where(F.col("day").isin(days)).join(bounds_b, "symbol", "left")
+        .where(F.col("_out").isNull() | (F.col("bar_start_time") < F.col("_out")))
+        .select(*schemas.FEATURE_COLUMNS)
+    )
+    staged = fresh.where(F.col("day").isin(days)).unionByName(outside).checkpoint(eager=True)
     write_partitioned(staged, lake.features, ("day",), sort_by=key, dynamic=True)
     return days
 
@@ -228,6 +298,6 @@ def refresh_features_incremental(spark: SparkSession, lake: Lake, changed_days:
 def refresh_incremental(spark: SparkSession, new_ticks: DataFrame, lake: Lake) -> tuple[list, list]:
     """After new raw batches arrive: rewrite the bar days they touch, then only the
     feature days whose rows changed. Returns (bar days, feature days) rewritten."""
-    bar_days = apply_tick_batches(spark, new_ticks, lake)
-    feature_days = refresh_features_incremental(spark, lake, bar_days)
+    bar_days, changed = _apply_tick_batches(spark, new_ticks, lake, "5 minutes")
+    feature_days = refresh_features_incremental(spark, lake, changed)
     return bar_days, feature_days

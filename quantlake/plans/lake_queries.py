@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quantlake import schemas
+from quantlake.operators import watchlist
 from quantlake.plans import jobs
 from quantlake.sources import catalog, tables
 from quantlake.sources.lake import Lake, new_run_lake, read_partitioned, write_partitioned
@@ -54,6 +55,22 @@ def ingest_trade_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_landed_trades(spark, lake).select(*TRADE_COLUMNS)
 
 
+def quarantine_bad_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write unusable tick records to the quarantine folder and read them back."""
+    lake = new_run_lake(spark, "quarantine")
+    jobs.write_quarantine(spark, tables.read_ticks(spark, data_dir), lake)
+    return jobs.read_quarantine(spark, lake)
+
+
+def apply_watchlist_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the form edits, save the new watchlist version, and return its symbols as saved."""
+    lake = new_run_lake(spark, "watchlist")
+    config = tables.read_ticker_config(spark, data_dir)
+    jobs.save_watchlist_version(spark, config, tables.read_ticker_edits(spark, data_dir), lake)
+    saved = spark.read.schema(schemas.TICKER_CONFIG).parquet(lake.watchlist)
+    return watchlist.tracked_symbols(saved)
+
+
 def register_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a lake, register its three tables in the catalog and count them by name."""
     return catalog.register_lake_tables(spark, refreshed_lake(spark, data_dir, "catalog"))

@@ -98,15 +98,16 @@ def write_partitioned(
 
     Rows are sorted within each task by partition and ``sort_by`` columns, so a
     task writes one file at a time and files carry tight min/max statistics.
-    With ``cluster`` the rows are first range-partitioned on the same columns,
-    giving few, balanced files per partition (sampled bounds split a hot
-    partition over several tasks). ``dynamic`` replaces only the partitions
-    present in ``df``.
+    With ``cluster`` the rows are first hash-partitioned on the partition
+    columns, so each partition folder gets one file. Use it only for tables
+    whose partitions have a bounded size, such as bars (at most one row per
+    symbol and bucket of the day); raw data is written without a shuffle.
+    ``dynamic`` replaces only the partitions present in ``df``.
     """
     order = [*partition_by, *sort_by]
-    if cluster and order:
-        df = df.repartitionByRange(*order)
-    elif order:
+    if cluster and partition_by:
+        df = df.repartition(*partition_by)
+    if order:
         df = df.sortWithinPartitions(*order)
     writer = df.write.mode(mode)
     if dynamic:

@@ -107,7 +107,7 @@ def start_bars_stream(
         bars = bars_from_state(batch)
         days = upsert_by_key(spark, bars, lake.bars, ["symbol", "bar_start_time"], schemas.BARS, ("day",))
         if with_features and days:
-            refresh_features_incremental(spark, lake, [d[0] for d in days])
+            refresh_features_incremental(spark, lake, bars.select("symbol", "bar_start_time"))
         batch.unpersist()
 
     writer = (

@@ -1,5 +1,7 @@
 """Lake jobs: failures on missing input, repeatable runs, incremental refresh equal to full."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +80,48 @@ def test_incremental_refresh_equals_full_rebuild(spark, odd_dir):
     assert _same(jobs.read_bars(spark, lake), full_bars)
     assert _same(jobs.read_features(spark, lake), ml_features(full_bars))
     assert 0 < len(bar_days) < full_bars.select("day").distinct().count() + 1
+
+
+def test_full_build_with_state_then_incremental(spark, small_dir):
+    ticks = read_ticks(spark, small_dir)
+    names = sorted(r[0] for r in ticks.select("batch_file").distinct().collect())
+    cut = names[len(names) // 2]
+    lake = new_run_lake(spark, "t-full-then-incremental")
+    jobs.refresh_lake(spark, ticks.where(F.col("batch_file") <= cut), lake, keep_state=True)
+    jobs.refresh_incremental(spark, ticks.where(F.col("batch_file") > cut), lake)
+    full_bars = ohlcv_bars(valid_trades(ticks))
+    assert _same(jobs.read_bars(spark, lake), full_bars)
+    assert _same(jobs.read_features(spark, lake), ml_features(full_bars))
+
+
+def test_incremental_without_state_is_refused(spark, small_dir):
+    lake = new_run_lake(spark, "t-no-state")
+    ticks = read_ticks(spark, small_dir)
+    jobs.build_bars(spark, ticks, lake)
+    with pytest.raises(RuntimeError):
+        jobs.apply_tick_batches(spark, ticks, lake)
+
+
+def _files_by_day(path):
+    out = {}
+    for d in os.listdir(path):
+        if d.startswith("day="):
+            out[d] = sorted(f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet"))
+    return out
+
+
+def test_incremental_leaves_untouched_days_alone(spark, small_dir):
+    ticks = read_ticks(spark, small_dir)
+    names = sorted(r[0] for r in ticks.select("batch_file").distinct().collect())
+    lake = new_run_lake(spark, "t-untouched")
+    jobs.build_bars(spark, ticks.where(F.col("batch_file") < names[-1]), lake, keep_state=True)
+    bars_dir = lake.bars.replace("file:", "")
+    before = _files_by_day(bars_dir)
+    touched = {f"day={d.isoformat()}" for d in jobs.apply_tick_batches(spark, ticks.where(F.col("batch_file") == names[-1]), lake)}
+    after = _files_by_day(bars_dir)
+    assert touched and touched != set(after)
+    for day, files in before.items():
+        if day not in touched:
+            assert after[day] == files
+        else:
+            assert after[day] != files

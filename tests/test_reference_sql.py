@@ -60,6 +60,8 @@ CASES = {
     lake_queries.ingest_trade_batches: "ingest_trade_batches",
     lake_queries.write_partitioned_layout: "bars_5m",
     lake_queries.register_lake_tables: "register_lake_tables",
+    lake_queries.quarantine_bad_trades: "quarantine_bad_trades",
+    lake_queries.apply_watchlist_edits: "apply_watchlist_edits",
     lake_queries.discover_partitions: "discover_partitions",
 }
 
