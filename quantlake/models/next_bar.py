@@ -98,17 +98,22 @@ def score_return(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def next_bar_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the direction classifier on early bars of the tick feature table; score later bars."""
+def _training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick feature table, checkpointed once: the cut, the fit and the scoring all read it."""
     from quantlake.plans.queries import features_from_ticks
+    from quantlake.sources.lake import scratch_root
+
+    scratch_root(spark)
+    return features_from_ticks(spark, data_dir).checkpoint(eager=True)
+
 
-    train, test = split_by_time(features_from_ticks(spark, data_dir))
+def next_bar_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the direction classifier on early bars of the tick feature table; score later bars."""
+    train, test = split_by_time(_training_table(spark, data_dir))
     return score_direction(fit_direction_model(train), test)
 
 
 def next_bar_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the return regression on early bars of the tick feature table; score later bars."""
-    from quantlake.plans.queries import features_from_ticks
-
-    train, test = split_by_time(features_from_ticks(spark, data_dir))
+    train, test = split_by_time(_training_table(spark, data_dir))
     return score_return(fit_return_model(train), test)

@@ -17,6 +17,7 @@ from quantlake.operators.normalize import normalized_trades, quarantined_ticks,
 from quantlake.operators.pricepath import floored_price_path as _floored_price_path
 from quantlake.operators.reconcile import reconcile_bars
 from quantlake.sources import tables
+from quantlake.sources.lake import scratch_root
 
 # Whole span of the sample feed, used as the default report range.
 DEFAULT_FROM_DAY = "2024-02-01"
@@ -30,6 +31,16 @@ def bars_from_ticks(spark: SparkSession, data_dir: str, interval: str = "5 minut
     return ohlcv_bars(valid_trades(tables.read_ticks(spark, data_dir)), interval)
 
 
+def materialized_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars over all raw ticks, computed once and checkpointed to the shared folder.
+
+    Reports that use bars more than once (directly and through features)
+    read this instead of aggregating the raw ticks again for every use.
+    """
+    scratch_root(spark)
+    return bars_from_ticks(spark, data_dir).checkpoint(eager=True)
+
+
 def features_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-column feature table computed from bars over all raw ticks."""
     return feat.ml_features(bars_from_ticks(spark, data_dir))
@@ -205,7 +216,7 @@ def intraday_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest close, its day's volume and mean rolling volatility, per symbol."""
-    bars = bars_from_ticks(spark, data_dir)
+    bars = materialized_bars(spark, data_dir)
     return reports.market_overview(bars, feat.ml_features(bars))
 
 
@@ -239,7 +250,7 @@ def approx_distinct_symbols_per_day(spark: SparkSession, data_dir: str) -> DataF
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct symbols of loaded ticks, bars and features."""
     ticks = tables.read_ticks(spark, data_dir)
-    bars = bars_from_ticks(spark, data_dir)
+    bars = materialized_bars(spark, data_dir)
     return quality.stage_summary({
         "trades": quality.ticks_for_summary(ticks),
         "bars": bars,
@@ -249,7 +260,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the trades, bars and features tables."""
-    bars = bars_from_ticks(spark, data_dir)
+    bars = materialized_bars(spark, data_dir)
     return quality.table_row_counts({
         "trades": landed_trades(spark, data_dir),
         "bars_5m": bars,
@@ -259,7 +270,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per table, day and symbol of the trades, bars and features tables."""
-    bars = bars_from_ticks(spark, data_dir)
+    bars = materialized_bars(spark, data_dir)
     return quality.partition_row_counts({
         "trades": landed_trades(spark, data_dir),
         "bars_5m": bars,
@@ -269,7 +280,7 @@ def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of raw ticks, bars and features."""
-    bars = bars_from_ticks(spark, data_dir)
+    bars = materialized_bars(spark, data_dir)
     return quality.missing_values({
         "ticks": tables.read_ticks(spark, data_dir),
         "bars_5m": bars,
