@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quantlake import schemas
-from quantlake.sources.lake import Lake
+from quantlake.sources.lake import Lake, table_exists
 
 RAW_DB = "market_raw"
 CURATED_DB = "market_curated"
@@ -66,9 +66,11 @@ def register_table(spark: SparkSession, spec: TableSpec) -> None:
 
     A table of the same name over another folder is re-pointed to this one.
     """
+    has_data = table_exists(spark, spec.location)
     if spark.catalog.tableExists(f"{spec.database}.{spec.name}"):
         if _same_location(_location_of(spark, spec.qualified), spec.location):
-            spark.sql(f"ALTER TABLE {spec.qualified} RECOVER PARTITIONS")
+            if has_data:
+                spark.sql(f"ALTER TABLE {spec.qualified} RECOVER PARTITIONS")
             return
         spark.sql(f"DROP TABLE {spec.qualified}")
     parts = ", ".join(f"`{c}`" for c in spec.partition_by)
@@ -76,7 +78,8 @@ def register_table(spark: SparkSession, spec: TableSpec) -> None:
         f"CREATE TABLE IF NOT EXISTS {spec.qualified} ({_ddl_columns(spec)}) USING parquet "
         f"PARTITIONED BY ({parts}) LOCATION '{spec.location}'"
     )
-    spark.sql(f"ALTER TABLE {spec.qualified} RECOVER PARTITIONS")
+    if has_data:
+        spark.sql(f"ALTER TABLE {spec.qualified} RECOVER PARTITIONS")
 
 
 def create_database(spark: SparkSession, name: str, lake: Lake) -> None:
