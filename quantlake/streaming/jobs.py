@@ -26,7 +26,7 @@ from quantlake.operators import watchlist
 from quantlake.operators.bars import bar_state, bars_from_state
 from quantlake.operators.normalize import quarantined_ticks, valid_trades
 from quantlake.plans.jobs import refresh_features_incremental
-from quantlake.sources.lake import Lake
+from quantlake.sources.lake import Lake, read_partitioned
 from quantlake.streaming.sinks import upsert_by_key
 
 
@@ -48,22 +48,26 @@ def start_trade_landing(
     processing_time: str | None = None,
 ) -> list[StreamingQuery]:
     """Land a tick stream with the batch landing rules: valid ticks of tracked symbols to
-    the raw zone (partitioned by day), unusable ticks to the quarantine.
+    the raw zone, unusable ticks to the quarantine, in the same folder layout
+    as batch landing (day, then batch file).
 
     Returns the two running queries (trades and quarantine), each with its
-    own checkpoint under ``checkpoint_root``.
+    own checkpoint under ``checkpoint_root``. The file sink's commit log makes
+    the output exactly-once; readers of the folder see committed files only,
+    so a lake's raw zone is fed either by this job or by batch landing.
     """
     tracked = watchlist.require_nonempty(watchlist.tracked_symbols(config))
     trades = watchlist.keep_tracked(valid_trades(ticks, keep_raw_columns=True), tracked)
     trades_writer = (
         trades.writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint_root}/trades")
-        .partitionBy("day")
+        .partitionBy("day", "batch_file")
         .outputMode("append")
     )
     quarantine_writer = (
         quarantined_ticks(ticks).writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint_root}/quarantine")
+        .partitionBy("batch_file")
         .outputMode("append")
     )
     q1 = _trigger(trades_writer, available_now, processing_time).start(lake.raw_trades)
@@ -73,12 +77,12 @@ def start_trade_landing(
 
 def read_streamed_trades(spark: SparkSession, lake: Lake) -> DataFrame:
     """Trades landed by the streaming job (read through the sink's commit log)."""
-    return spark.read.schema(schemas.TRADES).parquet(lake.raw_trades).select(*schemas.TRADES.fieldNames())
+    return read_partitioned(spark, lake.raw_trades, schemas.TRADES)
 
 
 def read_streamed_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
     """Quarantined rows written by the streaming job."""
-    return spark.read.schema(schemas.QUARANTINE).parquet(lake.quarantine).select(*schemas.QUARANTINE.fieldNames())
+    return read_partitioned(spark, lake.quarantine, schemas.QUARANTINE)
 
 
 def streaming_bar_state(ticks: DataFrame, interval: str = "5 minutes") -> DataFrame:
