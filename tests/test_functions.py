@@ -99,3 +99,36 @@ def test_batch_arrival_time(spark):
     got = _one(spark, batch_arrival_time("s"), "trades_batch_20240206T190500Z_w000.parquet")
     assert got == dt.datetime(2024, 2, 6, 19, 5, 0)
     assert _one(spark, batch_arrival_time("s"), "no stamp here") is None
+
+
+def _python_parse(text):
+    import re
+
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?", text or "")
+    if not m:
+        return None
+    frac = (m.group(3) or ".0")[1:7].ljust(6, "0")
+    zone = m.group(4) or "Z"
+    zone = "+00:00" if zone == "Z" else zone
+    try:
+        t = dt.datetime.fromisoformat(f"{m.group(1)}T{m.group(2)}.{frac}{zone}")
+    except ValueError:
+        return None
+    return t.astimezone(UTC).replace(tzinfo=None)
+
+
+def test_parse_matches_python_on_random_texts(spark):
+    import random
+
+    rng = random.Random(11)
+    texts = []
+    for _ in range(400):
+        y, mo, d = rng.choice([2024, 1999]), rng.randint(0, 13), rng.randint(0, 32)
+        h, mi, s = rng.randint(0, 25), rng.randint(0, 61), rng.randint(0, 61)
+        sep = rng.choice(["T", " ", "t", "_"])
+        frac = rng.choice(["", ".5", ".123456", ".1234567", "."])
+        zone = rng.choice(["", "Z", "+00:00", "-05:00", "+09:00", "+0100", " UTC", "z"])
+        texts.append(f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}")
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(parse_iso_utc("s")).collect()]
+    assert got == [_python_parse(t) for t in texts]
