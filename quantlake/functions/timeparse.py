@@ -54,7 +54,9 @@ def parse_iso_utc(col) -> Column:
 def utc_day(col) -> Column:
     """UTC calendar date of a timestamp, independent of the session time zone."""
     micros = F.unix_micros(as_col(col))
-    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+    # Subtracting the remainder first makes the quotient an exact whole number of days.
+    days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def bucket_start(col, interval: str = "5 minutes") -> Column:
