@@ -14,6 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quantlake.functions import nan_to_null
+from quantlake.operators.joins import broadcast_if_small
+from quantlake.sources.lake import scratch_root
+
 DEFAULT_START = 100.0
 DEFAULT_FLOOR = 1.0
 # Width of a chunk in step_seq values; bounds the rows any one task scans.
@@ -30,21 +34,21 @@ def floored_price_path(
     """Levels after each step of ``steps`` (``symbol``, ``step_seq``, ``delta``).
 
     ``starts`` (``symbol``, ``base_price``) gives each symbol's start level;
-    symbols absent from it, or with a NULL base price, start at ``default_start``.
+    symbols absent from it, or with a NULL (or NaN) base price, start at ``default_start``.
     """
     chunked = steps.select("symbol", "step_seq", "delta", F.floor(F.col("step_seq") / chunk_width).alias("chunk"))
 
     # Level 1: scan inside each chunk.
     in_chunk = Window.partitionBy("symbol", "chunk").orderBy("step_seq").rowsBetween(Window.unboundedPreceding, 0)
     local = chunked.select(
-        "symbol", "step_seq", "chunk",
+        "symbol", "step_seq", "chunk", "delta",
         F.sum("delta").over(in_chunk).alias("s_local"),
     ).withColumn("neg_local_max", F.max(-F.col("s_local")).over(in_chunk))
 
-    # Level 2: per-chunk totals, then an exclusive scan over the chunks of a symbol.
-    summary = chunked.groupBy("symbol", "chunk").agg(F.sum("delta").alias("chunk_sum"))
-    chunk_min = local.groupBy("symbol", "chunk").agg(F.max("neg_local_max").alias("chunk_neg_max"))
-    summary = summary.join(chunk_min, ["symbol", "chunk"])
+    # Level 2: per-chunk totals (one row per chunk), then an exclusive scan over a symbol's chunks.
+    summary = local.groupBy("symbol", "chunk").agg(
+        F.sum("delta").alias("chunk_sum"), F.max("neg_local_max").alias("chunk_neg_max")
+    )
     before = Window.partitionBy("symbol").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("s_before", F.coalesce(F.sum("chunk_sum").over(before), F.lit(0.0)))
     # Best lift reached inside each earlier chunk: floor - (s_before + s_local) at its lowest point.
@@ -52,7 +56,7 @@ def floored_price_path(
     summary = summary.withColumn("lift_before", F.max("chunk_lift").over(before))
 
     if starts is not None:
-        start_levels = starts.select("symbol", F.coalesce(F.col("base_price"), F.lit(default_start)).alias("start"))
+        start_levels = starts.select("symbol", F.coalesce(nan_to_null("base_price"), F.lit(default_start)).alias("start"))
         summary = summary.join(start_levels, "symbol", "left")
         start_col = F.coalesce(F.col("start"), F.lit(default_start))
     else:
@@ -62,6 +66,9 @@ def floored_price_path(
         F.greatest(start_col, F.coalesce(F.col("lift_before"), start_col)).alias("lift_before"),
     )
 
+    # The summary has one row per chunk: materialise it once and broadcast it when small.
+    scratch_root(steps.sparkSession)
+    summary = broadcast_if_small(summary.checkpoint(eager=True))
     joined = local.join(summary, ["symbol", "chunk"])
     s_total = F.col("s_before") + F.col("s_local")
     lift = F.greatest(F.col("lift_before"), F.lit(floor) - F.col("s_before") + F.col("neg_local_max"))

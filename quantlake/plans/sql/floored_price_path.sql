@@ -3,7 +3,7 @@
 WITH RECURSIVE ordered AS (
     SELECT s.symbol, s.step_seq, s.delta,
            row_number() OVER (PARTITION BY s.symbol ORDER BY s.step_seq) AS i,
-           coalesce(ins.base_price, 100.0) AS start
+           coalesce(CASE WHEN isnan(ins.base_price) THEN NULL ELSE ins.base_price END, 100.0) AS start
     FROM price_steps s LEFT JOIN instruments ins ON ins.symbol = s.symbol
 ),
 walk AS (
