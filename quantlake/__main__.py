@@ -1,7 +1,7 @@
 """Command line for the lake jobs.
 
     python -m quantlake land     --ticks DIR --config DIR --lake URI
-    python -m quantlake refresh  --ticks DIR --lake URI [--keep-state]
+    python -m quantlake refresh  --ticks DIR --lake URI [--keep-state] [--chunk-days N]
     python -m quantlake apply    --ticks DIR --lake URI
     python -m quantlake register --lake URI
 
@@ -43,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--config", required=True)
         if name == "refresh":
             p.add_argument("--keep-state", action="store_true")
+            p.add_argument("--chunk-days", type=int, default=None,
+                           help="compute feature windows per time chunk of this many days")
     sub.add_parser("register").add_argument("--lake", required=True)
     args = parser.parse_args(argv)
 
@@ -52,7 +54,9 @@ def main(argv: list[str] | None = None) -> None:
         config = spark.read.schema(schemas.TICKER_CONFIG).parquet(args.config)
         print(jobs.land_trades(spark, _ticks(spark, args.ticks), config, lake))
     elif args.command == "refresh":
-        for report in jobs.refresh_lake(spark, _ticks(spark, args.ticks), lake, keep_state=args.keep_state):
+        for report in jobs.refresh_lake(
+            spark, _ticks(spark, args.ticks), lake, keep_state=args.keep_state, chunk_days=args.chunk_days
+        ):
             print(report)
     elif args.command == "apply":
         print(jobs.refresh_incremental(spark, _ticks(spark, args.ticks), lake))

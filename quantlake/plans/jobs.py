@@ -189,9 +189,13 @@ def bar_state_by_batch(valid: DataFrame, interval: str = "5 minutes") -> DataFra
 
 # Features ----------------------------------------------------------------------------------
 
-def build_features(spark: SparkSession, bars: DataFrame, lake: Lake) -> RunReport:
-    """Compute the feature table from bars and replace the curated features table."""
-    features = feat.ml_features(bars)
+def build_features(spark: SparkSession, bars: DataFrame, lake: Lake, chunk_days: int | None = None) -> RunReport:
+    """Compute the feature table from bars and replace the curated features table.
+
+    ``chunk_days`` computes the windows per time chunk with halo rows instead
+    of per whole series (same result), for very long or fine-grained series.
+    """
+    features = feat.ml_features(bars, chunk_days=chunk_days)
     write_partitioned(features, lake.features, ("day",), sort_by=("symbol", "bar_start_time"), cluster=True)
     n_rows, n_symbols = _summary(read_features(spark, lake))
     return RunReport("build_features", bars.count(), n_rows, n_symbols).log()
@@ -215,13 +219,13 @@ def build_features_from_snapshots(spark: SparkSession, snapshots: DataFrame, lak
 
 
 def refresh_lake(
-    spark: SparkSession, ticks: DataFrame, lake: Lake, keep_state: bool = False,
+    spark: SparkSession, ticks: DataFrame, lake: Lake, keep_state: bool = False, chunk_days: int | None = None,
 ) -> tuple[RunReport, RunReport]:
     """Scheduled end-to-end run: rebuild bars from all raw ticks, then features from the
     written bars. Both tables are replaced whole, so repeating the run, or rerunning
     after a stop, yields the same tables. ``keep_state`` prepares later incremental runs."""
     bars_report = build_bars(spark, ticks, lake, keep_state=keep_state)
-    features_report = build_features(spark, read_bars(spark, lake), lake)
+    features_report = build_features(spark, read_bars(spark, lake), lake, chunk_days=chunk_days)
     return bars_report, features_report
 
 

@@ -85,3 +85,31 @@ def test_wide_table_full_frames(spark):
     assert rows[4].sma_6 is None and rows[5].sma_6 == pytest.approx(102.5)
     assert rows[10].sma_12 is None and rows[11].sma_12 == pytest.approx(105.5)
     assert all(r.target_up == 1 for r in rows)
+
+
+@pytest.mark.parametrize("chunk_days", [1, 2, 7])
+def test_chunked_features_equal_whole_series(spark, odd_dir, chunk_days):
+    from quantlake.operators.bars import ohlcv_bars
+    from quantlake.operators.normalize import valid_trades
+    from quantlake.sources.tables import read_ticks
+
+    bars = ohlcv_bars(valid_trades(read_ticks(spark, odd_dir))).cache()
+    for build in (ml_features, ml_features_wide):
+        whole, chunked = build(bars), build(bars, chunk_days=chunk_days)
+        assert chunked.count() == whole.count()
+        assert chunked.exceptAll(whole).count() == 0 and whole.exceptAll(chunked).count() == 0
+    bars.unpersist()
+
+
+def test_chunked_features_on_sparse_series(spark):
+    # One bar every few days: a chunk's 20 earlier bars lie many chunks back.
+    rows = []
+    t = dt.datetime(2024, 1, 1, 14, 30)
+    for i in range(60):
+        t += dt.timedelta(days=1 + (i % 4), minutes=5 * (i % 3))
+        c = 100.0 + (i % 9) - (i % 4)
+        rows.append(("SPRS", t, t.date(), c, c, c, c, float(i), 1))
+    bars = spark.createDataFrame(rows, BAR_SCHEMA)
+    whole, chunked = ml_features(bars), ml_features(bars, chunk_days=1)
+    assert chunked.exceptAll(whole).count() == 0 and whole.exceptAll(chunked).count() == 0
+    assert whole.count() == 56
