@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quantlake import schemas
 from quantlake.operators import watchlist
+from quantlake.operators.bars import ohlcv_bars
+from quantlake.operators.normalize import valid_trades
 from quantlake.plans import jobs
 from quantlake.sources import catalog, tables
 from quantlake.sources.lake import Lake, new_run_lake, read_partitioned, write_partitioned
@@ -86,7 +88,7 @@ def discover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_partitioned_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write bars under ``day=.../symbol=...`` folders and read them back with their types."""
     lake = new_run_lake(spark, "layout")
-    bars = jobs.ohlcv_bars(jobs.valid_trades(tables.read_ticks(spark, data_dir)))
+    bars = ohlcv_bars(valid_trades(tables.read_ticks(spark, data_dir)))
     path = lake.path("curated", "bars_by_day_symbol")
     write_partitioned(bars, path, ("day", "symbol"), sort_by=("bar_start_time",), cluster=True)
     return read_partitioned(spark, path, schemas.BARS)
