@@ -11,7 +11,9 @@ stopped job resumes where it left off:
 
 No watermark is set, because a trade may arrive arbitrarily late and must
 still count; aggregation state therefore holds one entry per bar (or per
-symbol), the same size as the table it maintains.
+symbol), the same size as the table it maintains. Run these jobs with the
+RocksDB state store (see :mod:`quantlake.session`) so that state lives on
+local disk rather than on the executor heap.
 """
 
 from __future__ import annotations
