@@ -45,23 +45,18 @@ def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("__n_rows")]
-        for field in df.schema.fields:
+        aggs = [F.count(F.lit(1)).alias("n_rows")]
+        names = []
+        for i, field in enumerate(df.schema.fields):
             c = F.col(f"`{field.name}`")
             missing = c.isNull()
             if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
                 missing = missing | F.isnan(c)
-            aggs.append(F.count_if(missing).alias(field.name))
-        wide = df.agg(*aggs)
-        stacked = wide.select(
-            F.lit(name).alias("table_name"),
-            F.col("__n_rows").alias("n_rows"),
-            F.explode(F.array(*[
-                F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").alias("n_missing"))
-                for f in df.schema.fields
-            ])).alias("_c"),
-        )
-        parts.append(stacked.select("table_name", "_c.column_name", "n_rows", "_c.n_missing"))
+            aggs.append(F.count_if(missing).alias(f"_m{i}"))
+            names.append(field.name)
+        wide = df.agg(*aggs).select("n_rows", *[F.col(f"_m{i}").alias(n) for i, n in enumerate(names)])
+        long = wide.unpivot(["n_rows"], names, "column_name", "n_missing")
+        parts.append(long.select(F.lit(name).alias("table_name"), "column_name", "n_rows", "n_missing"))
     return _union_all(parts)
 
 

@@ -40,3 +40,17 @@ def test_chunked_scan_matches_walk(spark, chunk_width):
     assert len(got) == len(rows)
     for r in got:
         assert r.level == pytest.approx(expected[r.symbol][r.step_seq], abs=1e-9)
+
+
+def test_single_window_form_matches_walk(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from quantlake.operators.windows import floored_running_level
+
+    deltas = [-0.5, -1.0, 0.25, -2.0, 0.5, -3.0, 4.0]
+    steps = spark.createDataFrame([("AAA", i, d) for i, d in enumerate(deltas)], "symbol string, step_seq bigint, delta double")
+    w = Window.partitionBy("symbol").orderBy("step_seq")
+    got = [r.level for r in steps.select("step_seq", floored_running_level("delta", w, F.lit(2.0)).alias("level"))
+           .orderBy("step_seq").collect()]
+    assert got == pytest.approx(_walk(2.0, 1.0, deltas))
