@@ -19,11 +19,6 @@ from quantlake.operators.reconcile import reconcile_bars
 from quantlake.sources import tables
 from quantlake.sources.lake import scratch_root
 
-# Whole span of the sample feed, used as the default report range.
-DEFAULT_FROM_DAY = "2024-02-01"
-DEFAULT_TO_DAY = "2024-03-05"
-
-
 # Shared building blocks --------------------------------------------------------
 
 def bars_from_ticks(spark: SparkSession, data_dir: str, interval: str = "5 minutes") -> DataFrame:
@@ -96,8 +91,9 @@ def ohlcv_bars_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars_from_ticks(spark, data_dir, "1 hour")
 
 
-def daily_rollup(spark: SparkSession, data_dir: str, from_day=DEFAULT_FROM_DAY, to_day=DEFAULT_TO_DAY) -> DataFrame:
-    """Mean close, high, low and volume per symbol and day, over a day range."""
+def daily_rollup(spark: SparkSession, data_dir: str, from_day=None, to_day=None) -> DataFrame:
+    """Mean close, high, low and volume per symbol and day, over a day range (both ends
+    included; an open end means no limit on that side)."""
     return reports.daily_rollup(bars_from_ticks(spark, data_dir), from_day, to_day)
 
 
@@ -200,7 +196,8 @@ def ml_features_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_for_days(spark: SparkSession, data_dir: str, from_day="2024-02-12", to_day="2024-02-16") -> DataFrame:
-    """Feature rows of a day range, computed over the full history first."""
+    """Feature rows of a day range (by default one trading week), computed over the full
+    history first so frames and targets at the range edges stay correct."""
     return reports.rows_in_day_range(features_from_ticks(spark, data_dir), from_day, to_day)
 
 
