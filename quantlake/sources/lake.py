@@ -141,8 +141,3 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return bool(spark.read.parquet(path).inputFiles())
     except AnalysisException:
         return False
-
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """Distinct non-null values of one column."""
-    return df.select(col).where(F.col(col).isNotNull()).distinct()
