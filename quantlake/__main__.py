@@ -6,7 +6,8 @@
     python -m quantlake register --lake URI
 
 ``--ticks`` is a folder of raw batch files (``trades_batch_*.parquet``) or a
-single tick table holding ``batch_file`` and ``row_index``; ``--config`` a
+single tick table holding ``batch_file`` and ``row_index``; on a batch-file
+folder, ``apply`` merges only the files the lake has not seen yet; ``--config`` a
 folder of saved watchlist versions. Each command runs in the current Spark
 session (``spark-submit`` settings apply) and prints its run report.
 """
@@ -25,9 +26,13 @@ from quantlake.sources.lake import Lake
 from quantlake.sources.raw_batches import read_raw_batches
 
 
+def _is_tick_table(spark: SparkSession, path: str) -> bool:
+    columns = spark.read.parquet(path).columns
+    return "batch_file" in columns and "row_index" in columns
+
+
 def _ticks(spark: SparkSession, path: str):
-    df = spark.read.parquet(path)
-    if "batch_file" in df.columns and "row_index" in df.columns:
+    if _is_tick_table(spark, path):
         return spark.read.schema(schemas.TICKS).parquet(path)
     return read_raw_batches(spark, path)
 
@@ -59,7 +64,10 @@ def main(argv: list[str] | None = None) -> None:
         ):
             print(report)
     elif args.command == "apply":
-        print(jobs.refresh_incremental(spark, _ticks(spark, args.ticks), lake))
+        if _is_tick_table(spark, args.ticks):
+            print(jobs.refresh_incremental(spark, _ticks(spark, args.ticks), lake))
+        else:
+            print(jobs.apply_new_raw_batches(spark, args.ticks, lake))
     else:
         catalog.register_lake_tables(spark, lake).show(truncate=False)
 

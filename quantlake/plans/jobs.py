@@ -299,6 +299,29 @@ def refresh_features_incremental(spark: SparkSession, lake: Lake, changed_bars:
     return days
 
 
+def applied_batch_files(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Names of the raw batch files already merged into the lake's bar state."""
+    if not table_exists(spark, _bar_state_path(lake)):
+        return spark.createDataFrame([], "batch_file string")
+    return spark.read.parquet(_bar_state_path(lake)).select("batch_file").distinct()
+
+
+def apply_new_raw_batches(spark: SparkSession, folder: str, lake: Lake) -> tuple[list, list]:
+    """Scheduled incremental run over a folder of raw batch files: merge only the files
+    not yet in the bar state, then refresh the affected features.
+
+    Re-running with no new file changes nothing; a file applied twice replaces
+    its own state, so a run stopped half-way can simply be repeated.
+    """
+    from quantlake.sources.raw_batches import read_raw_batches
+
+    raw = read_raw_batches(spark, folder)
+    new = anti_join_small(raw, applied_batch_files(spark, lake), "batch_file")
+    if new.limit(1).count() == 0:
+        return [], []
+    return refresh_incremental(spark, new, lake)
+
+
 def refresh_incremental(spark: SparkSession, new_ticks: DataFrame, lake: Lake) -> tuple[list, list]:
     """After new raw batches arrive: rewrite the bar days they touch, then only the
     feature days whose rows changed. Returns (bar days, feature days) rewritten."""

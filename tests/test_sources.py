@@ -71,3 +71,28 @@ def test_snapshot_files_with_nanosecond_times(spark, tmp_path):
 def test_stamp_batch(spark):
     df = stamp_batch(spark.range(1), "2024-02-06 19:05:00")
     assert df.select(F.col("batch_file")).first()[0] == "trades_batch_20240206T190500Z_w000.parquet"
+
+
+def test_apply_new_raw_batches(spark, tmp_path):
+    from quantlake.operators.features import ml_features
+    from quantlake.plans import jobs
+    from quantlake.sources.lake import Lake
+
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    closes = [10.0, 11.0, 10.5, 12.0, 12.5, 12.0, 13.0, 12.5, 14.0, 13.5]
+    times = [f"2024-02-06T14:{30 + 5 * i:02d}:00Z" if 30 + 5 * i < 60 else f"2024-02-06T15:{5 * i - 30:02d}:00Z"
+             for i in range(len(closes))]
+    _batch(raw / "trades_batch_20240206T150000Z_w000.parquet", times[:6], closes[:6])
+    lake = Lake(str(tmp_path / "lake"))
+    jobs.apply_new_raw_batches(spark, str(raw), lake)
+    # A late file with later bars and one trade for an earlier bucket.
+    _batch(raw / "trades_batch_20240206T160000Z_w000.parquet", times[6:] + [times[2]], closes[6:] + [9.0])
+    days, _ = jobs.apply_new_raw_batches(spark, str(raw), lake)
+    assert days
+    assert jobs.apply_new_raw_batches(spark, str(raw), lake) == ([], [])
+    full = ohlcv_bars(valid_trades(read_raw_batches(spark, str(raw))))
+    got = jobs.read_bars(spark, lake)
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+    feats = jobs.read_features(spark, lake)
+    assert feats.exceptAll(ml_features(full)).count() == 0 and ml_features(full).exceptAll(feats).count() == 0
