@@ -14,8 +14,9 @@ from quantlake.functions import utc_day
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
-# Quantile sketch accuracy: rank error is at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+# Quantile sketch accuracy: rank error is at most n / QUANTILE_ACCURACY, ten
+# times tighter than a 1 % rank tolerance while keeping per-group sketches small.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_distinct_symbols_per_day(valid: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -42,3 +42,23 @@ def test_distinct_symbols_within_five_percent(spark, odd_dir):
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.05 * n
+
+
+def test_return_quantiles_within_rank_tolerance(spark, odd_dir):
+    from quantlake.operators.bars import ohlcv_bars
+    from quantlake.operators.features import with_bar_returns
+    from quantlake.operators.sketches import approx_return_quantiles
+
+    returns = with_bar_returns(ohlcv_bars(valid_trades(read_ticks(spark, odd_dir))))
+    got = {r.symbol: r for r in approx_return_quantiles(returns).collect()}
+    exact = (
+        returns.where(F.col("return_1").isNotNull())
+        .groupBy("symbol").agg(F.collect_list("return_1").alias("values"))
+        .collect()
+    )
+    assert len(exact) == len(got)
+    for r in exact:
+        g = got[r.symbol]
+        assert g.n_returns == len(r.values)
+        for q, value in ((0.05, g.q05), (0.5, g.q50), (0.95, g.q95)):
+            assert _rank_ok(r.values, value, q)
