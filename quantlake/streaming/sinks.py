@@ -40,13 +40,9 @@ def upsert_by_key(
     if table_exists(spark, path):
         stored = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
         if partition_by:
-            cond = F.lit(False)
-            for values in touched:
-                match = F.lit(True)
-                for c, v in zip(partition_by, values):
-                    match = match & (F.col(c) == F.lit(v))
-                cond = cond | match
-            stored = stored.where(cond)
+            # Only the touched partitions are read (partition pruning on each column).
+            for i, c in enumerate(partition_by):
+                stored = stored.where(F.col(c).isin(sorted({values[i] for values in touched})))
         keys = updates.select(*key).withColumn("_k", F.struct(*key)).select("_k")
         kept = anti_join_small(stored.withColumn("_k", F.struct(*key)), keys, "_k").drop("_k")
         combined = kept.unionByName(updates)
