@@ -92,3 +92,18 @@ def test_new_version_and_tracked_filter(spark):
     assert (row.config_version, row.default_tickers, row.extra_tickers) == (5, ["AAA"], ["BBB", "CCC"])
     trades = spark.createDataFrame([("AAA", 1), ("ZZZ", 2), (None, 3), ("CCC", 4)], "symbol string, n int")
     assert sorted(r.n for r in keep_tracked(trades, wl).collect()) == [1, 4]
+
+
+def test_watchlist_json_file_round_trip(spark, tmp_path):
+    from quantlake.sources.watchlist_file import read_watchlist_json, write_watchlist_json
+
+    # A made-up watchlist file spread over several lines, without an extras list.
+    (tmp_path / "tickers.json").write_text('{\n  "default_tickers": [" aapl", "MSFT", "AAPL"]\n}\n')
+    cfg = read_watchlist_json(spark, str(tmp_path / "tickers.json"))
+    got = {r.symbol: r.is_default for r in tracked_symbols(cfg).collect()}
+    assert got == {"AAPL": True, "MSFT": True}
+    edited = apply_watchlist_edits(cfg, _edits(spark, [(1, "add", "tsla, pltr"), (2, "remove", "pltr, msft")]))
+    out = str(tmp_path / "saved")
+    write_watchlist_json(edited, out)
+    again = {r.symbol: r.is_default for r in tracked_symbols(read_watchlist_json(spark, out)).collect()}
+    assert again == {"AAPL": True, "MSFT": True, "TSLA": False}
