@@ -3,12 +3,14 @@
     python -m quantlake land     --ticks DIR --config DIR --lake URI
     python -m quantlake refresh  --ticks DIR --lake URI [--keep-state] [--chunk-days N]
     python -m quantlake apply    --ticks DIR --lake URI
+    python -m quantlake features --snapshots DIR --lake URI
     python -m quantlake register --lake URI
 
 ``--ticks`` is a folder of raw batch files (``trades_batch_*.parquet``) or a
 single tick table holding ``batch_file`` and ``row_index``; on a batch-file
 folder, ``apply`` merges only the files the lake has not seen yet; ``--config`` a
-folder of saved watchlist versions. Each command runs in the current Spark
+folder of saved watchlist versions; ``--snapshots`` a folder of bar snapshot
+files (``bars_5m_*.parquet``) or one table holding ``snapshot_file``. Each command runs in the current Spark
 session (``spark-submit`` settings apply) and prints its run report.
 """
 
@@ -23,7 +25,7 @@ from quantlake.plans import jobs
 from quantlake.session import configure
 from quantlake.sources import catalog
 from quantlake.sources.lake import Lake
-from quantlake.sources.raw_batches import read_raw_batches
+from quantlake.sources.raw_batches import read_raw_batches, read_snapshot_files
 
 
 def _is_tick_table(spark: SparkSession, path: str) -> bool:
@@ -37,6 +39,12 @@ def _ticks(spark: SparkSession, path: str):
     return read_raw_batches(spark, path)
 
 
+def _snapshots(spark: SparkSession, path: str):
+    if "snapshot_file" in spark.read.parquet(path).columns:
+        return spark.read.parquet(path)
+    return read_snapshot_files(spark, path)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="quantlake", description="Market-data lake jobs on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -50,6 +58,9 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--keep-state", action="store_true")
             p.add_argument("--chunk-days", type=int, default=None,
                            help="compute feature windows per time chunk of this many days")
+    p = sub.add_parser("features")
+    p.add_argument("--snapshots", required=True)
+    p.add_argument("--lake", required=True)
     sub.add_parser("register").add_argument("--lake", required=True)
     args = parser.parse_args(argv)
 
@@ -68,6 +79,8 @@ def main(argv: list[str] | None = None) -> None:
             print(jobs.refresh_incremental(spark, _ticks(spark, args.ticks), lake))
         else:
             print(jobs.apply_new_raw_batches(spark, args.ticks, lake))
+    elif args.command == "features":
+        print(jobs.build_features_from_snapshots(spark, _snapshots(spark, args.snapshots), lake))
     else:
         catalog.register_lake_tables(spark, lake).show(truncate=False)
 

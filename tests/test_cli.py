@@ -22,3 +22,16 @@ def test_refresh_then_register(spark, small_dir, tmp_path, capsys):
     out = capsys.readouterr().out
     assert "build_bars" in out and "market_curated" in out
     assert spark.table("market_curated.bars_5m").count() == expected.count()
+
+
+def test_features_from_snapshot_table(spark, small_dir, tmp_path, capsys):
+    from quantlake.operators.features import ml_features
+    from quantlake.operators.snapshots import latest_bars_from_snapshots
+    from quantlake.sources.tables import read_bar_snapshots
+
+    lake_root = str(tmp_path / "lake")
+    main(["features", "--snapshots", os.path.join(small_dir, "bar_snapshots.parquet"), "--lake", lake_root])
+    expected = ml_features(latest_bars_from_snapshots(read_bar_snapshots(spark, small_dir)))
+    got = jobs.read_features(spark, Lake(lake_root))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert "build_features_from_snapshots" in capsys.readouterr().out
