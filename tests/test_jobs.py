@@ -125,3 +125,21 @@ def test_incremental_leaves_untouched_days_alone(spark, small_dir):
             assert after[day] == files
         else:
             assert after[day] != files
+
+
+def test_day_symbol_layout_keeps_types_and_replaces(spark, tmp_path):
+    import datetime as dt
+
+    from quantlake.sources.lake import write_partitioned
+
+    rows = [("0731", dt.datetime(2024, 2, 5, 14, 30), dt.date(2024, 2, 5), 1.0, 1.0, 1.0, 1.0, 5.0, 1),
+            ("ABC.A", dt.datetime(2024, 2, 6, 14, 30), dt.date(2024, 2, 6), 2.0, 2.0, 2.0, 2.0, 6.0, 2)]
+    bars = spark.createDataFrame(rows, schemas.BARS)
+    path = str(tmp_path / "layout")
+    write_partitioned(bars, path, ("day", "symbol"), cluster=True)
+    assert sorted(os.listdir(os.path.join(path, "day=2024-02-05"))) == ["symbol=0731"]
+    back = read_partitioned(spark, path, schemas.BARS)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+    write_partitioned(bars.where("symbol = 'ABC.A'"), path, ("day", "symbol"), cluster=True)
+    assert [r.symbol for r in read_partitioned(spark, path, schemas.BARS).collect()] == ["ABC.A"]
+    assert not os.path.exists(os.path.join(path, "day=2024-02-05"))
