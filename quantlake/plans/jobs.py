@@ -34,7 +34,8 @@ from quantlake.sources.lake import (
 
 log = logging.getLogger(__name__)
 
-BAR_STATE_PARTITIONS = ("day", "batch_file")
+# Raw zone layout: a batch file's rows of one day form one replaceable partition.
+RAW_PARTITIONS = ("day", "batch_file")
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ def land_trades(spark: SparkSession, ticks: DataFrame, config: DataFrame, lake:
     tracked = watchlist.require_nonempty(watchlist.tracked_symbols(config))
     require_rows(ticks, "raw ticks")
     trades = watchlist.keep_tracked(valid_trades(ticks, keep_raw_columns=True), tracked)
-    write_partitioned(trades, lake.raw_trades, BAR_STATE_PARTITIONS, sort_by=("symbol", "event_time"), dynamic=True)
+    write_partitioned(trades, lake.raw_trades, RAW_PARTITIONS, sort_by=("symbol", "event_time"), dynamic=True)
     write_partitioned(quarantined_ticks(ticks), lake.quarantine, ("batch_file",), dynamic=True)
     n_rows, n_symbols = _summary(read_landed_trades(spark, lake))
     return RunReport("land_trades", ticks.count(), n_rows, n_symbols).log()
