@@ -105,8 +105,10 @@ def start_bars_stream(
 
     Each micro-batch carries the new value of every bar a trade touched (late
     trades included); those bars replace their old rows in their day
-    partitions. With ``with_features`` the features table is refreshed for
-    the same days, so targets and frames around changed bars follow.
+    partitions. With ``with_features`` the feature rows those bars can reach
+    (the bar before each change and everything after it) are recomputed, so
+    targets and frames around changed bars follow; a replayed micro-batch
+    writes the same tables again.
     """
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
