@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quantlake.functions import batch_arrival_time, nan_to_null, normalize_symbol, parse_iso_utc, utc_day
+from quantlake.operators.joins import BROADCAST_MAX_ROWS, is_small
+from quantlake.sources.lake import scratch_root
 
 
 def data_quality_report(ticks: DataFrame) -> DataFrame:
@@ -113,14 +115,33 @@ def late_trades_report(valid: DataFrame, threshold_seconds: int = 7200) -> DataF
 REDELIVERY_COLUMNS = ["event_time", "symbol", "price", "size", "side", "venue", "source"]
 
 
-def redelivered_trades(ticks: DataFrame) -> DataFrame:
+def redelivered_trades(ticks: DataFrame, max_candidate_hashes: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Trade records whose raw content appears in two or more batch files.
 
-    Grouping treats NULL as equal to NULL and NaN as equal to NaN. Counts are
-    reduced per (content, file) first, so a heavily repeated record is
-    pre-aggregated on the map side before any shuffle.
+    Grouping treats NULL as equal to NULL and NaN as equal to NaN. To keep the
+    wide shuffle small, a first pass groups only a 64-bit hash of the content
+    with its batch file and keeps hashes seen in two or more files. When that
+    set is small enough to broadcast (its size is checked), only rows with such
+    a hash are grouped by their full content, which also makes hash collisions
+    harmless; otherwise every row is grouped by content. Counts are reduced
+    per (content, file) first, so a heavily repeated record is pre-aggregated
+    on the map side.
     """
-    per_file = ticks.groupBy(*REDELIVERY_COLUMNS, "batch_file").agg(F.count(F.lit(1)).alias("_n"))
+    # 0.0 and -0.0 group together, so they must hash together too.
+    price = F.when(F.col("price") == 0, F.lit(0.0)).otherwise(F.col("price"))
+    content_hash = F.xxhash64(*[price if c == "price" else F.col(c) for c in REDELIVERY_COLUMNS])
+    spread = (
+        ticks.groupBy(content_hash.alias("_h"))
+        .agg(F.min("batch_file").alias("_lo"), F.max("batch_file").alias("_hi"))
+        .where(F.col("_lo") != F.col("_hi"))
+        .select("_h")
+    )
+    scratch_root(ticks.sparkSession)
+    spread = spread.checkpoint(eager=True)
+    candidates = ticks
+    if is_small(spread, max_candidate_hashes):
+        candidates = ticks.withColumn("_h", content_hash).join(F.broadcast(spread), "_h", "left_semi")
+    per_file = candidates.groupBy(*REDELIVERY_COLUMNS, "batch_file").agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_file.groupBy(*REDELIVERY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n_files"), F.sum("_n").alias("n_rows"))

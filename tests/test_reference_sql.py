@@ -71,3 +71,11 @@ CASES = {
 def test_query_matches_reference_sql(spark, request, sample, fn):
     data_dir = request.getfixturevalue(sample)
     assert_same_rows(fn(spark, data_dir), reference_sql(CASES[fn]), data_dir)
+
+
+def test_redelivery_without_the_hash_shortcut(spark, odd_dir):
+    from quantlake.operators.quality import redelivered_trades
+    from quantlake.sources.tables import read_ticks
+
+    df = redelivered_trades(read_ticks(spark, odd_dir), max_candidate_hashes=0)
+    assert_same_rows(df, reference_sql("redelivered_trades"), odd_dir)
