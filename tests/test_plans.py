@@ -53,3 +53,27 @@ def test_tick_scan_reads_only_needed_columns(spark, small_dir):
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     for unused in ("side", "venue", "source"):
         assert unused not in read_schema
+
+
+def test_top_k_queries_limit_before_the_shuffle(spark, small_dir):
+    for fn in (queries.latest_bars, queries.top_symbols_by_volume):
+        plan = _plan(fn(spark, small_dir))
+        assert "WindowGroupLimit" in plan and "Partial" in plan, fn.__name__
+
+
+def test_small_sides_are_broadcast_after_a_size_check(spark, small_dir):
+    assert "BroadcastExchange" in _plan(queries.tracked_trades(spark, small_dir))
+    assert "BroadcastExchange" in _plan(queries.redelivered_trades(spark, small_dir))
+
+
+def test_reconciliation_reuses_the_bar_partitioning(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(queries.bar_reconciliation(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    # One exchange per aggregation side, none added for the join itself.
+    assert plan.count("Exchange hashpartitioning") == 2
