@@ -35,7 +35,9 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "quantlake") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "quantlake", warehouse: str | None = None,
+) -> SparkSession:
     """A local session for development and tests (UI off, UTC, AQE on)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -45,6 +47,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "quant
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
+    if warehouse:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
