@@ -19,17 +19,18 @@ def _as_date(value) -> F.Column:
     return F.lit(value).cast("date") if not isinstance(value, F.Column) else value.cast("date")
 
 
-def daily_rollup(bars: DataFrame, from_day=None, to_day=None) -> DataFrame:
+def daily_rollup(bars: DataFrame, from_day=None, to_day=None, ordered: bool = True) -> DataFrame:
     """Per symbol and day with a bar: mean close (unweighted over bars), day high, day low, volume.
 
     ``from_day`` and ``to_day`` are both included; on a day-partitioned table
-    the range becomes a partition filter. Ordered by day, then symbol.
+    the range becomes a partition filter. Ordered by day, then symbol, unless
+    ``ordered`` is false (which saves the sampling pass a global sort needs).
     """
     if from_day is not None:
         bars = bars.where(F.col("day") >= _as_date(from_day))
     if to_day is not None:
         bars = bars.where(F.col("day") <= _as_date(to_day))
-    return (
+    rollup = (
         bars.groupBy("symbol", "day")
         .agg(
             F.avg("close_price").alias("avg_close"),
@@ -37,8 +38,8 @@ def daily_rollup(bars: DataFrame, from_day=None, to_day=None) -> DataFrame:
             F.min("low_price").alias("daily_low"),
             F.sum("volume").alias("total_volume"),
         )
-        .orderBy("day", "symbol")
     )
+    return rollup.orderBy("day", "symbol") if ordered else rollup
 
 
 def daily_volume(bars: DataFrame) -> DataFrame:

@@ -98,8 +98,8 @@ def daily_rollup(spark: SparkSession, data_dir: str, from_day=None, to_day=None)
 
 
 def daily_rollup_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw ticks to bars to the daily rollup over the whole history, in one job."""
-    return reports.daily_rollup(bars_from_ticks(spark, data_dir))
+    """Raw ticks to bars to the daily rollup over the whole history, in one job (unordered)."""
+    return reports.daily_rollup(bars_from_ticks(spark, data_dir), ordered=False)
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
