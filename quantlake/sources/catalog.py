@@ -22,6 +22,8 @@ CURATED_DB = "market_curated"
 
 @dataclass(frozen=True)
 class TableSpec:
+    """One lake table: where it is registered, its schema, partition columns and folder."""
+
     database: str
     name: str
     schema: T.StructType
@@ -83,6 +85,7 @@ def register_table(spark: SparkSession, spec: TableSpec) -> None:
 
 
 def create_database(spark: SparkSession, name: str, lake: Lake) -> None:
+    """Create ``name`` if absent, with its folder under the lake root."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{lake.path('catalog', name + '.db')}'")
 
 
