@@ -96,3 +96,29 @@ def test_apply_new_raw_batches(spark, tmp_path):
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
     feats = jobs.read_features(spark, lake)
     assert feats.exceptAll(ml_features(full)).count() == 0 and ml_features(full).exceptAll(feats).count() == 0
+
+
+def test_bars_stream_over_arriving_batch_files(spark, tmp_path):
+    from quantlake.plans import jobs
+    from quantlake.sources.lake import Lake
+    from quantlake.streaming.jobs import start_bars_stream
+
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    lake = Lake(str(tmp_path / "lake"))
+    waves = [
+        [("trades_batch_20240206T150000Z_w000.parquet", ["2024-02-06T14:31:00Z", "2024-02-06T14:31:00Z"], [5.0, 6.0])],
+        [("trades_batch_20240206T160000Z_w000.parquet", ["2024-02-06T14:31:00Z", "2024-02-06T15:40:00Z"], [7.0, 8.0]),
+         ("trades_batch_20240209T160000Z_w000.parquet", ["2024-02-06T14:33:00Z"], [4.0])],
+    ]
+    for wave in waves:
+        for name, times, prices in wave:
+            _batch(raw / name, times, prices)
+        query = start_bars_stream(spark, raw_batch_stream(spark, str(raw), max_files_per_trigger=1), lake,
+                                  str(tmp_path / "ck"))
+        query.awaitTermination()
+    expected = ohlcv_bars(valid_trades(read_raw_batches(spark, str(raw))))
+    got = jobs.read_bars(spark, lake)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    first = got.orderBy("bar_start_time").first()
+    assert (first.open_price, first.close_price, first.num_trades) == (5.0, 4.0, 4)
