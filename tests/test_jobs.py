@@ -143,3 +143,18 @@ def test_day_symbol_layout_keeps_types_and_replaces(spark, tmp_path):
     write_partitioned(bars.where("symbol = 'ABC.A'"), path, ("day", "symbol"), cluster=True)
     assert [r.symbol for r in read_partitioned(spark, path, schemas.BARS).collect()] == ["ABC.A"]
     assert not os.path.exists(os.path.join(path, "day=2024-02-05"))
+
+
+def test_refresh_after_a_stopped_run_yields_the_same_tables(spark, small_dir):
+    from quantlake.sources.lake import write_partitioned
+
+    ticks = read_ticks(spark, small_dir)
+    full_bars = ohlcv_bars(valid_trades(ticks))
+    lake = new_run_lake(spark, "t-stopped")
+    # A run stopped half-way: bars of some days only, a features table from stale bars.
+    partial = full_bars.where(F.col("day") < "2024-02-10")
+    write_partitioned(partial, lake.bars, ("day",), cluster=True)
+    write_partitioned(ml_features(partial.where(F.col("day") < "2024-02-07")), lake.features, ("day",), cluster=True)
+    jobs.refresh_lake(spark, ticks, lake)
+    assert _same(jobs.read_bars(spark, lake), full_bars)
+    assert _same(jobs.read_features(spark, lake), ml_features(full_bars))
