@@ -158,3 +158,17 @@ def test_refresh_after_a_stopped_run_yields_the_same_tables(spark, small_dir):
     jobs.refresh_lake(spark, ticks, lake)
     assert _same(jobs.read_bars(spark, lake), full_bars)
     assert _same(jobs.read_features(spark, lake), ml_features(full_bars))
+
+
+def test_landing_after_a_stopped_run_lands_each_row_once(spark, small_dir):
+    from quantlake.operators.watchlist import keep_tracked, tracked_symbols
+    from quantlake.sources.lake import write_partitioned
+
+    ticks, cfg = read_ticks(spark, small_dir), read_ticker_config(spark, small_dir)
+    expected = keep_tracked(valid_trades(ticks, keep_raw_columns=True), tracked_symbols(cfg))
+    lake = new_run_lake(spark, "t-stopped-landing")
+    # A run stopped half-way: half of the rows of an early slice of batch files.
+    early = expected.where(F.col("batch_file") < "trades_batch_20240210").where(F.col("row_index") % 2 == 0)
+    write_partitioned(early, lake.raw_trades, ("day", "batch_file"), dynamic=True)
+    jobs.land_trades(spark, ticks, cfg, lake)
+    assert _same(jobs.read_landed_trades(spark, lake), expected.select(*schemas.TRADES.fieldNames()))
