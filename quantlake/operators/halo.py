@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from quantlake.functions.timeparse import MICROS_PER_DAY
 from quantlake.operators.joins import broadcast_if_small
+from quantlake.sources.lake import scratch_root
 
 CHUNK = "_chunk"
 HALO = "_halo"
@@ -55,7 +56,9 @@ def with_halo(
         .withColumn("_last", F.col("_first") + F.col("_n") - 1)
         .drop("_n")
     )
-    counts = broadcast_if_small(counts)
+    # One row per chunk, read by three joins: materialise it once, broadcast it when small.
+    scratch_root(rows.sparkSession)
+    counts = broadcast_if_small(counts.checkpoint(eager=True))
 
     in_chunk = Window.partitionBy(key, CHUNK).orderBy(order)
     placed = chunked.join(counts, [key, CHUNK]).withColumn(
