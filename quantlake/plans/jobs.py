@@ -27,6 +27,7 @@ from quantlake.sources.lake import (
     Lake,
     MissingInputError,
     read_partitioned,
+    read_partitions,
     scratch_root,
     table_exists,
     write_partitioned,
@@ -167,8 +168,8 @@ def _apply_tick_batches(spark: SparkSession, ticks: DataFrame, lake: Lake, inter
     if not days:
         return [], None
     combined = new_state.withColumn("_incoming", F.lit(True))
-    if table_exists(spark, state_path):
-        stored = spark.read.parquet(state_path).where(F.col("day").isin(days))
+    stored = read_partitions(spark, state_path, "day", days)
+    if stored is not None:
         stored = stored.withColumn("day", F.col("day").cast("date")).select(*new_state.columns)
         kept = anti_join_small(stored, ticks.select("batch_file"), "batch_file")
         combined = kept.withColumn("_incoming", F.lit(False)).unionByName(combined)

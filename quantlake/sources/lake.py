@@ -141,3 +141,26 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return bool(spark.read.parquet(path).inputFiles())
     except AnalysisException:
         return False
+
+
+def partition_folder(root: str, column: str, value) -> str:
+    """Folder of one partition value, as Spark lays it out (``<root>/<column>=<value>``)."""
+    text = value.isoformat() if hasattr(value, "isoformat") else str(value)
+    return f"{root.rstrip('/')}/{column}={text}"
+
+
+def read_partitions(spark: SparkSession, root: str, column: str, values, schema: T.StructType | None = None):
+    """Only the listed partitions of a table, reading (and listing) just their folders.
+
+    Returns None when none of them exists yet. Path-based reads of a whole
+    table list every file under it; naming the partition folders keeps a
+    refresh of a few days independent of the table's total size.
+    """
+    folders = [partition_folder(root, column, v) for v in values]
+    existing = [f for f in folders if table_exists(spark, f)]
+    if not existing:
+        return None
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*existing)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quantlake.operators.joins import anti_join_small
-from quantlake.sources.lake import scratch_root, table_exists, write_partitioned
+from quantlake.sources.lake import read_partitions, scratch_root, table_exists, write_partitioned
 
 
 def upsert_by_key(
@@ -37,12 +37,16 @@ def upsert_by_key(
         if not touched:
             return []
     combined = updates
-    if table_exists(spark, path):
-        stored = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-        if partition_by:
-            # Only the touched partitions are read (partition pruning on each column).
-            for i, c in enumerate(partition_by):
-                stored = stored.where(F.col(c).isin(sorted({values[i] for values in touched})))
+    stored = None
+    if len(partition_by) == 1:
+        # Only the touched partition folders are listed and read.
+        stored = read_partitions(spark, path, partition_by[0], sorted({v[0] for v in touched}), schema)
+    elif table_exists(spark, path):
+        stored = spark.read.schema(schema).parquet(path)
+        for i, c in enumerate(partition_by):
+            stored = stored.where(F.col(c).isin(sorted({values[i] for values in touched})))
+    if stored is not None:
+        stored = stored.select(*schema.fieldNames())
         keys = updates.select(*key).withColumn("_k", F.struct(*key)).select("_k")
         kept = anti_join_small(stored.withColumn("_k", F.struct(*key)), keys, "_k").drop("_k")
         combined = kept.unionByName(updates)
