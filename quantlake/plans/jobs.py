@@ -79,7 +79,8 @@ def land_trades(spark: SparkSession, ticks: DataFrame, config: DataFrame, lake:
     trades = watchlist.keep_tracked(valid_trades(ticks, keep_raw_columns=True), tracked)
     write_partitioned(trades, lake.raw_trades, RAW_PARTITIONS, sort_by=("symbol", "event_time"), dynamic=True)
     write_partitioned(quarantined_ticks(ticks), lake.quarantine, ("batch_file",), dynamic=True)
-    n_rows, n_symbols = _summary(read_landed_trades(spark, lake))
+    # Count what this run landed from its own input, not the whole (growing) raw zone.
+    n_rows, n_symbols = _summary(trades)
     return RunReport("land_trades", ticks.count(), n_rows, n_symbols).log()
 
 
