@@ -87,8 +87,9 @@ def land_trades(spark: SparkSession, ticks: DataFrame, config: DataFrame, lake:
 def write_quarantine(spark: SparkSession, ticks: DataFrame, lake: Lake) -> RunReport:
     """Write unusable tick records, with their reasons, to the quarantine folder
     (partitioned by batch file; each batch file's partition is replaced whole)."""
-    write_partitioned(quarantined_ticks(ticks), lake.quarantine, ("batch_file",), dynamic=True)
-    return RunReport("write_quarantine", ticks.count(), read_quarantine(spark, lake).count(), -1).log()
+    rejected = quarantined_ticks(ticks)
+    write_partitioned(rejected, lake.quarantine, ("batch_file",), dynamic=True)
+    return RunReport("write_quarantine", ticks.count(), rejected.count(), -1).log()
 
 
 def save_watchlist_version(spark: SparkSession, config: DataFrame, edits: DataFrame, lake: Lake) -> DataFrame:
