@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantlake import schemas
+from quantlake.functions import utc_day
 from quantlake.operators import features as feat
 from quantlake.operators import watchlist
 from quantlake.operators.bars import bar_state, bars_from_state, merge_bar_state, ohlcv_bars
@@ -275,6 +276,9 @@ def refresh_features_incremental(spark: SparkSession, lake: Lake, changed_bars:
         .checkpoint(eager=True)
     )
     bounds_b = broadcast_if_small(bounds)
+    # The earliest bound over all symbols becomes a day partition filter on both tables.
+    first_day = bounds.agg(utc_day(F.min("_from")).alias("d")).first()["d"]
+    bars = bars.where(F.col("day") >= F.lit(first_day))
     region = bars.join(bounds_b, "symbol").where(F.col("bar_start_time") >= F.col("_from")).select(*schemas.BAR_COLUMNS)
     fresh = (
         feat.ml_features(region).join(bounds_b, "symbol")
@@ -282,7 +286,7 @@ def refresh_features_incremental(spark: SparkSession, lake: Lake, changed_bars:
     )
     stored = read_features(spark, lake)
     stored_region = (
-        stored.join(bounds_b, "symbol").where(F.col("bar_start_time") >= F.col("_out")).select(*schemas.FEATURE_COLUMNS)
+        stored.where(F.col("day") >= F.lit(first_day)).join(bounds_b, "symbol").where(F.col("bar_start_time") >= F.col("_out")).select(*schemas.FEATURE_COLUMNS)
     )
     diff_days = (
         fresh.exceptAll(stored_region).select("day")
