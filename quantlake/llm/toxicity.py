@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from quantlake.llm.tables import read_table, utf8
 from quantlake.llm.text import MULTIPLIER, HashedTexts, hashed_texts, mix
@@ -40,6 +40,14 @@ def features_of(texts: HashedTexts) -> tuple[np.ndarray, np.ndarray]:
     return (mix(np.concatenate(found)) >> _SHIFT).astype(np.int64), np.concatenate(of)
 
 
+def distinct_features(texts: HashedTexts) -> list[np.ndarray]:
+    """The distinct feature numbers of each text."""
+    found, of = features_of(texts)
+    once = np.unique(of << FEATURE_BITS | found)
+    cuts = np.searchsorted(once, np.arange(1, len(texts)) << FEATURE_BITS)
+    return np.split((once & (2**FEATURE_BITS - 1)).astype(np.int32), cuts)
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """The non-zero weights by feature number, and the bias, which alone scores a text without features."""
@@ -113,19 +121,19 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     chosen = thinned(labels.select("doc_id", "toxic").dropna(), "doc_id", training_rows)
     sample = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
 
+    @F.pandas_udf(T.BinaryType())
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([row.tobytes() for part in hashed_texts(texts) for row in distinct_features(part)], dtype=object)
+
     def fit(batches):
         rows, marks = [], []
         for batch in batches:
-            for part in hashed_texts(batch["text"]):
-                found, of = features_of(part)
-                once = np.unique(of << FEATURE_BITS | found)
-                cuts = np.searchsorted(once, np.arange(1, len(part)) << FEATURE_BITS)
-                rows += np.split(once & (2**FEATURE_BITS - 1), cuts)
+            rows += [np.frombuffer(row, np.int32) for row in batch["features"]]
             marks += batch["toxic"].tolist()
         model = ftrl(rows, np.array(marks, float))
         yield pd.DataFrame({"feature": np.append(model.features, -1), "weight": np.append(model.weights, model.bias)})
 
-    ordered = sample.repartition(1).sortWithinPartitions("doc_id", "text")
+    ordered = sample.select("doc_id", "toxic", found("text").alias("features")).repartition(1).sortWithinPartitions("doc_id", "features")
     weights = ordered.mapInPandas(fit, "feature long, weight double").toPandas().sort_values("feature")
     values = weights["weight"].to_numpy()
     return LinearModel(weights["feature"].to_numpy()[1:], values[1:], float(values[0]))
@@ -134,7 +142,7 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
 def toxicity(text: str | Column, model: LinearModel) -> Column:
     """Score (0 to 1) of a text; missing and empty texts get the model's base score."""
 
-    @F.pandas_udf("double")
+    @F.pandas_udf(T.DoubleType())
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.scores(texts))
 
