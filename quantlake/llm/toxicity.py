@@ -135,6 +135,8 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
 
     ordered = sample.select("doc_id", "toxic", found("text").alias("features")).repartition(1).sortWithinPartitions("doc_id", "features")
     weights = ordered.mapInPandas(fit, "feature long, weight double").toPandas().sort_values("feature")
+    if weights.empty:
+        return ftrl([], np.empty(0))
     values = weights["weight"].to_numpy()
     return LinearModel(weights["feature"].to_numpy()[1:], values[1:], float(values[0]))
 
