@@ -55,7 +55,8 @@ def main(argv: list[str] | None = None) -> None:
         if name == "land":
             p.add_argument("--config", required=True)
         if name == "refresh":
-            p.add_argument("--keep-state", action="store_true")
+            p.add_argument("--keep-state", action=argparse.BooleanOptionalAction, default=True,
+                           help="keep what later incremental runs need")
             p.add_argument("--chunk-days", type=int, default=None,
                            help="compute feature windows per time chunk of this many days")
     p = sub.add_parser("features")

@@ -46,12 +46,16 @@ def time_cut(features: DataFrame, train_fraction: float = TRAIN_FRACTION):
 
 
 def split_by_time(features: DataFrame, train_fraction: float = TRAIN_FRACTION) -> tuple[DataFrame, DataFrame]:
-    """(train, test): rows before and at-or-after the time cut."""
+    """(train, test): rows before and at-or-after the time cut. A symbol's last row before the cut
+    is in neither, since its target comes from the bar after it, which may be scored."""
     cut = time_cut(features, train_fraction)
     t = F.unix_micros("bar_start_time")
     if cut is None:
         return features.limit(0), features.limit(0)
-    return features.where(t < F.lit(cut)), features.where(t >= F.lit(cut))
+    before = features.where(t < F.lit(cut))
+    last = before.groupBy("symbol").agg(F.max("bar_start_time").alias("_last"))
+    train = before.join(last, "symbol").where(F.col("bar_start_time") < F.col("_last")).select(*features.columns)
+    return train, features.where(t >= F.lit(cut))
 
 
 def _assembler_stages():

@@ -24,6 +24,7 @@ def ohlcv_bars(
     trades: DataFrame,
     interval: str = "5 minutes",
     tiebreak: Sequence[str] = DEFAULT_TIEBREAK,
+    with_vwap: bool = False,
 ) -> DataFrame:
     """Aggregate trades (``symbol``, UTC ``event_time``, ``price``, ``size``) into bars.
 
@@ -32,10 +33,14 @@ def ohlcv_bars(
       ``(event_time, *tiebreak)``, so equal times follow input order;
     * high/low are max/min price, ``num_trades`` counts non-null prices;
     * ``volume`` sums every non-null size in the bucket, priced or not (0.0 if none);
-    * buckets without any price are dropped; rows with no symbol or time are ignored.
+    * buckets without any price are dropped; rows with no symbol or time are ignored;
+    * ``vwap``, if asked for, weights prices by size over trades that have both, and is
+      NULL if there is none or their sizes sum to zero.
     """
     price = F.col("price")
     order_key = F.when(price.isNotNull(), F.struct("event_time", *tiebreak))
+    size = F.when(price.isNotNull(), F.col("size").cast("double"))
+    vwap = [F.try_divide(F.sum(price * size), F.sum(size)).alias("vwap")] if with_vwap else []
     bars = (
         trades.where(F.col("symbol").isNotNull() & F.col("event_time").isNotNull())
         .groupBy("symbol", bucket_start("event_time", interval).alias("bar_start_time"))
@@ -46,11 +51,12 @@ def ohlcv_bars(
             F.max_by(price, order_key).alias("close_price"),
             F.coalesce(F.sum(F.col("size").cast("double")), F.lit(0.0)).alias("volume"),
             F.count(price).alias("num_trades"),
+            *vwap,
         )
         .where(F.col("num_trades") > 0)
         .withColumn("day", utc_day("bar_start_time"))
     )
-    return bars.select(*BAR_COLUMNS)
+    return bars.select(*BAR_COLUMNS, *(["vwap"] if with_vwap else []))
 
 
 # Mergeable bar state -------------------------------------------------------

@@ -72,4 +72,4 @@ def floored_price_path(
     joined = local.join(summary, ["symbol", "chunk"])
     s_total = F.col("s_before") + F.col("s_local")
     lift = F.greatest(F.col("lift_before"), F.lit(floor) - F.col("s_before") + F.col("neg_local_max"))
-    return joined.select("symbol", "step_seq", (s_total + lift).alias("level"))
+    return joined.select("symbol", "step_seq", F.greatest(s_total + lift, F.lit(floor)).alias("level"))

@@ -165,3 +165,28 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def bar_gaps(bars: DataFrame, session_start: int = 14 * 60 + 30, session_end: int = 21 * 60, minutes: int = 5) -> DataFrame:
+    """Missing session buckets per symbol and day, and their longest run.
+
+    The session runs Monday to Friday between two minutes of the UTC day. Every
+    symbol that has a session bar on any day is paired with every day on which
+    some symbol has one. ``n_missing_everywhere`` counts the day's buckets
+    without any bar at all, the mark of a feed outage.
+    """
+    buckets = (session_end - session_start) // minutes
+    minute = F.pmod(F.unix_seconds("bar_start_time"), F.lit(86_400)) / 60
+    slot = F.floor((minute - session_start) / minutes).cast("int").alias("slot")
+    inside = bars.where((F.weekday("day") < 5) & (minute >= session_start) & (minute < session_end)).select("symbol", "day", slot)
+    held = inside.groupBy("symbol", "day").agg(F.array_sort(F.collect_set("slot")).alias("slots"))
+    missing = (F.lit(buckets) - F.count_distinct("slot")).alias("n_missing_everywhere")
+    # One row holds all days, which the calendar bounds.
+    days = inside.groupBy("day").agg(missing).agg(F.collect_list(F.struct("day", "n_missing_everywhere")).alias("days"))
+    grid = held.select("symbol").distinct().crossJoin(F.broadcast(days)).select("symbol", F.inline("days"))
+    slots = F.coalesce("slots", F.array().cast("array<int>"))
+    runs = F.zip_with(F.concat(slots, F.array(F.lit(buckets))), F.concat(F.array(F.lit(-1)), slots), lambda here, before: here - before - 1)
+    return grid.join(held, ["symbol", "day"], "left").select(
+        "symbol", "day", (F.lit(buckets) - F.size(slots)).cast("long").alias("n_missing"),
+        F.array_max(runs).cast("long").alias("longest_run"), F.col("n_missing_everywhere").cast("long").alias("n_missing_everywhere"),
+    )

@@ -63,10 +63,10 @@ def floored_running_level(delta, window: WindowSpec, start, floor: float = 1.0)
 
     With ``S_i`` the running sum of deltas, the floored recurrence has the closed
     form ``p_i = S_i + max(start, max_{j<=i}(floor - S_j))``: each time the floor
-    binds it lifts every later level by the same amount. Start levels below the
-    floor are taken as given, which matches the recurrence.
+    binds it lifts every later level by the same amount. The last comparison with
+    the floor takes back what rounding may have lost.
     """
     running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     s = F.sum(as_col(delta)).over(running)
     lift = F.max(F.lit(floor) - s).over(running)
-    return s + F.greatest(as_col(start), lift)
+    return F.greatest(s + F.greatest(as_col(start), lift), F.lit(floor))

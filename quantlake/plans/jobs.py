@@ -27,8 +27,10 @@ from quantlake.operators.snapshots import latest_bars_from_snapshots
 from quantlake.sources.lake import (
     Lake,
     MissingInputError,
+    finish_pending_write,
     read_partitioned,
     read_partitions,
+    replace_partitions,
     scratch_root,
     table_exists,
     write_partitioned,
@@ -94,8 +96,10 @@ def write_quarantine(spark: SparkSession, ticks: DataFrame, lake: Lake) -> RunRe
 
 
 def save_watchlist_version(spark: SparkSession, config: DataFrame, edits: DataFrame, lake: Lake) -> DataFrame:
-    """Apply the form edits to the current config and append the result as the next
-    config version in the lake's watchlist folder; returns the saved row."""
+    """Apply the form edits to the newest version, given or saved, and append the result as the
+    next config version in the lake's watchlist folder; returns the saved row."""
+    if table_exists(spark, lake.watchlist):
+        config = config.unionByName(spark.read.schema(schemas.TICKER_CONFIG).parquet(lake.watchlist))
     edited = watchlist.apply_watchlist_edits(config, edits)
     version = watchlist.new_config_version(config, watchlist.require_nonempty(edited))
     version.write.mode("append").parquet(lake.watchlist)
@@ -116,17 +120,18 @@ def read_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
 # Bars ---------------------------------------------------------------------------------
 
 def build_bars(
-    spark: SparkSession, ticks: DataFrame, lake: Lake, interval: str = "5 minutes", keep_state: bool = False,
+    spark: SparkSession, ticks: DataFrame, lake: Lake, interval: str = "5 minutes", keep_state: bool = True,
 ) -> RunReport:
     """Build bars from every raw tick batch and replace the curated bars table.
 
     Fails when there is no raw tick. Bars are written partitioned by day,
-    range-clustered on (day, symbol, bar start) so each day holds few files
-    sorted for pruning. With ``keep_state`` the mergeable bar state per batch
-    file is written too and the bars are derived from it, which later lets
-    :func:`apply_tick_batches` refresh single days.
+    one file a day, sorted for pruning. With ``keep_state`` the mergeable bar
+    state per batch file is written too and the bars are derived from it, which
+    later lets :func:`apply_tick_batches` refresh single days. Without it, an
+    older state is emptied, so that no later run merges new batches into it.
     """
     require_rows(ticks, "raw trade batches")
+    _record_applied(spark, lake, spark.createDataFrame([], APPLIED), "overwrite")
     if keep_state:
         state_path = _bar_state_path(lake)
         write_partitioned(bar_state_by_batch(valid_trades(ticks), interval), state_path, ("day",),
@@ -135,6 +140,9 @@ def build_bars(
         bars = bars_from_state(merge_bar_state(stored.drop("batch_file")))
     else:
         bars = ohlcv_bars(valid_trades(ticks), interval)
+        if table_exists(spark, _bar_state_path(lake)):
+            empty = spark.createDataFrame([], spark.read.parquet(_bar_state_path(lake)).schema)
+            empty.write.mode("overwrite").parquet(_bar_state_path(lake))
     write_partitioned(bars, lake.bars, ("day",), sort_by=("symbol", "bar_start_time"), cluster=True)
     n_bars, n_symbols = _summary(read_bars(spark, lake))
     return RunReport("build_bars", ticks.count(), n_bars, n_symbols).log()
@@ -164,7 +172,10 @@ def apply_tick_batches(spark: SparkSession, ticks: DataFrame, lake: Lake, interv
 def _apply_tick_batches(spark: SparkSession, ticks: DataFrame, lake: Lake, interval: str):
     """Touched days and the keys of the bars the incoming batches contribute to."""
     state_path = _bar_state_path(lake)
-    if not table_exists(spark, state_path) and table_exists(spark, lake.bars):
+    finish_pending_write(spark, state_path, ("day",), ("symbol", "bar_start_time"))
+    finish_pending_write(spark, lake.bars, ("day",), ("symbol", "bar_start_time"))
+    stateless = not table_exists(spark, state_path) or spark.read.parquet(state_path).isEmpty()
+    if stateless and table_exists(spark, lake.bars) and not read_bars(spark, lake).isEmpty():
         raise RuntimeError("the bars table has no bar state; rebuild it with build_bars(..., keep_state=True)")
     new_state = bar_state_by_batch(valid_trades(ticks), interval)
     days = [r["day"] for r in new_state.select("day").distinct().collect()]
@@ -176,13 +187,11 @@ def _apply_tick_batches(spark: SparkSession, ticks: DataFrame, lake: Lake, inter
         stored = stored.withColumn("day", F.col("day").cast("date")).select(*new_state.columns)
         kept = anti_join_small(stored, ticks.select("batch_file"), "batch_file")
         combined = kept.withColumn("_incoming", F.lit(False)).unionByName(combined)
-    # Materialise (in the shared checkpoint folder) before overwriting the partitions it was read from.
     scratch_root(spark)
     combined = combined.checkpoint(eager=True)
-    state = combined.drop("_incoming")
-    write_partitioned(state, state_path, ("day",), sort_by=("symbol", "bar_start_time"), dynamic=True)
+    state = replace_partitions(combined.drop("_incoming"), state_path, "day", days, sort_by=("symbol", "bar_start_time"))
     merged = bars_from_state(merge_bar_state(state.drop("batch_file")))
-    write_partitioned(merged, lake.bars, ("day",), sort_by=("symbol", "bar_start_time"), dynamic=True)
+    replace_partitions(merged, lake.bars, "day", days, sort_by=("symbol", "bar_start_time"))
     changed = combined.where("_incoming").select("symbol", "bar_start_time").distinct()
     return days, changed
 
@@ -224,13 +233,15 @@ def build_features_from_snapshots(spark: SparkSession, snapshots: DataFrame, lak
 
 
 def refresh_lake(
-    spark: SparkSession, ticks: DataFrame, lake: Lake, keep_state: bool = False, chunk_days: int | None = None,
+    spark: SparkSession, ticks: DataFrame, lake: Lake, keep_state: bool = True, chunk_days: int | None = None,
 ) -> tuple[RunReport, RunReport]:
     """Scheduled end-to-end run: rebuild bars from all raw ticks, then features from the
     written bars. Both tables are replaced whole, so repeating the run, or rerunning
     after a stop, yields the same tables. ``keep_state`` prepares later incremental runs."""
     bars_report = build_bars(spark, ticks, lake, keep_state=keep_state)
     features_report = build_features(spark, read_bars(spark, lake), lake, chunk_days=chunk_days)
+    if keep_state:
+        _record_applied(spark, lake, ticks.select("batch_file").distinct(), "overwrite")
     return bars_report, features_report
 
 
@@ -250,9 +261,10 @@ def refresh_features_incremental(spark: SparkSession, lake: Lake, changed_bars:
     with the stored ones; only day partitions whose rows differ are rewritten
     (rows that no longer qualify vanish). Returns the rewritten days.
     """
+    key = ["symbol", "bar_start_time"]
+    finish_pending_write(spark, lake.features, ("day",), tuple(key))
     if changed_bars is None:
         return []
-    key = ["symbol", "bar_start_time"]
     bars = read_bars(spark, lake)
     if not table_exists(spark, lake.features):
         fresh = feat.ml_features(bars)
@@ -302,24 +314,37 @@ def refresh_features_incremental(spark: SparkSession, lake: Lake, changed_bars:
         .where(F.col("_out").isNull() | (F.col("bar_start_time") < F.col("_out")))
         .select(*schemas.FEATURE_COLUMNS)
     )
-    staged = fresh.where(F.col("day").isin(days)).unionByName(outside).checkpoint(eager=True)
-    write_partitioned(staged, lake.features, ("day",), sort_by=key, dynamic=True)
+    staged = fresh.where(F.col("day").isin(days)).unionByName(outside)
+    replace_partitions(staged, lake.features, "day", days, sort_by=tuple(key))
     return days
 
 
+APPLIED = "batch_file string"
+
+
+def _applied_path(lake: Lake) -> str:
+    return lake.path("curated", "applied_batches")
+
+
+def _record_applied(spark: SparkSession, lake: Lake, names: DataFrame, mode: str) -> None:
+    """Note batch files whose trades are in the bars and the features."""
+    names.write.mode(mode).parquet(_applied_path(lake))
+
+
 def applied_batch_files(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Names of the raw batch files already merged into the lake's bar state."""
-    if not table_exists(spark, _bar_state_path(lake)):
-        return spark.createDataFrame([], "batch_file string")
-    return spark.read.parquet(_bar_state_path(lake)).select("batch_file").distinct()
+    """Names of the raw batch files that reached both the bars and the features."""
+    if not table_exists(spark, _applied_path(lake)):
+        return spark.createDataFrame([], APPLIED)
+    return spark.read.schema(APPLIED).parquet(_applied_path(lake)).distinct()
 
 
 def apply_new_raw_batches(spark: SparkSession, folder: str, lake: Lake) -> tuple[list, list]:
     """Scheduled incremental run over a folder of raw batch files: merge only the files
-    not yet in the bar state, then refresh the affected features.
+    not yet applied, then refresh the affected features.
 
     Re-running with no new file changes nothing; a file applied twice replaces
-    its own state, so a run stopped half-way can simply be repeated.
+    its own state. Files count as applied only when bars and features are
+    done, so a run stopped half-way is completed by the next one.
     """
     from quantlake.sources.raw_batches import read_raw_batches
 
@@ -327,7 +352,9 @@ def apply_new_raw_batches(spark: SparkSession, folder: str, lake: Lake) -> tuple
     new = anti_join_small(raw, applied_batch_files(spark, lake), "batch_file")
     if new.limit(1).count() == 0:
         return [], []
-    return refresh_incremental(spark, new, lake)
+    changed = refresh_incremental(spark, new, lake)
+    _record_applied(spark, lake, new.select("batch_file").distinct(), "append")
+    return changed
 
 
 def refresh_incremental(spark: SparkSession, new_ticks: DataFrame, lake: Lake) -> tuple[list, list]:

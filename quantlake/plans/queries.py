@@ -91,6 +91,16 @@ def ohlcv_bars_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars_from_ticks(spark, data_dir, "1 hour")
 
 
+def vwap_bars(spark: SparkSession, data_dir: str, interval: str = "5 minutes") -> DataFrame:
+    """Bars with the volume-weighted average price of their trades beside the usual columns."""
+    return ohlcv_bars(valid_trades(tables.read_ticks(spark, data_dir)), interval, with_vwap=True)
+
+
+def bar_gaps_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing 5-minute session buckets per symbol and day, to tell quiet markets from feed outages."""
+    return quality.bar_gaps(bars_from_ticks(spark, data_dir))
+
+
 def daily_rollup(spark: SparkSession, data_dir: str, from_day=None, to_day=None) -> DataFrame:
     """Mean close, high, low and volume per symbol and day, over a day range (both ends
     included; an open end means no limit on that side)."""

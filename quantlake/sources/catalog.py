@@ -63,10 +63,11 @@ def _same_location(a: str | None, b: str) -> bool:
     return a is not None and norm(a) == norm(b)
 
 
-def register_table(spark: SparkSession, spec: TableSpec) -> None:
+def register_table(spark: SparkSession, spec: TableSpec, replace: bool = False) -> None:
     """Create the external table over its folder if absent, then register its partitions.
 
-    A table of the same name over another folder is re-pointed to this one.
+    A table of the same name over another folder is an error, or with
+    ``replace`` is re-pointed to this one; its files stay.
     """
     has_data = table_exists(spark, spec.location)
     if spark.catalog.tableExists(f"{spec.database}.{spec.name}"):
@@ -74,6 +75,8 @@ def register_table(spark: SparkSession, spec: TableSpec) -> None:
             if has_data:
                 spark.sql(f"ALTER TABLE {spec.qualified} RECOVER PARTITIONS")
             return
+        if not replace:
+            raise ValueError(f"table {spec.qualified} exists over another folder; pass replace=True to re-point it")
         spark.sql(f"DROP TABLE {spec.qualified}")
     parts = ", ".join(f"`{c}`" for c in spec.partition_by)
     spark.sql(
@@ -89,7 +92,7 @@ def create_database(spark: SparkSession, name: str, lake: Lake) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{lake.path('catalog', name + '.db')}'")
 
 
-def register_lake_tables(spark: SparkSession, lake: Lake, raw_db: str = RAW_DB, curated_db: str = CURATED_DB) -> DataFrame:
+def register_lake_tables(spark: SparkSession, lake: Lake, raw_db: str = RAW_DB, curated_db: str = CURATED_DB, replace: bool = False) -> DataFrame:
     """Register the lake's three tables and the declared-shape trades view.
 
     Returns one row per table: database, table_name, n_columns (partition
@@ -99,7 +102,7 @@ def register_lake_tables(spark: SparkSession, lake: Lake, raw_db: str = RAW_DB,
         create_database(spark, db, lake)
     specs = lake_tables(lake, raw_db, curated_db)
     for spec in specs:
-        register_table(spark, spec)
+        register_table(spark, spec, replace)
     spark.sql(
         f"CREATE OR REPLACE VIEW `{raw_db}`.`trades_ddl` AS "
         f"SELECT symbol, event_time AS trade_time, price, CAST(size AS DOUBLE) AS size FROM `{raw_db}`.`trades`"

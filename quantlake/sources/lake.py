@@ -118,12 +118,12 @@ def write_partitioned(
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned table with a fixed schema (partition columns keep their declared
-    types, so a symbol folder ``0731`` stays the text ``"0731"``); missing files are an error."""
+    types, so a symbol folder ``0731`` stays the text ``"0731"``). A folder that was written
+    without rows is an empty table; a missing folder is an error."""
     try:
         df = spark.read.schema(schema).option("basePath", path).parquet(path)
     except AnalysisException as err:
         raise MissingInputError(f"no input files under {path}") from err
-    require_files(df, path)
     return df.select(*schema.fieldNames())
 
 
@@ -137,7 +137,8 @@ def require_files(df: DataFrame, path: str) -> DataFrame:
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
     try:
-        return bool(spark.read.parquet(path).inputFiles())
+        spark.read.parquet(path)
+        return True
     except AnalysisException:
         return False
 
@@ -163,3 +164,46 @@ def read_partitions(spark: SparkSession, root: str, column: str, values, schema:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(*existing)
+
+
+PENDING = "staged string"
+
+
+def _pending_path(path: str) -> str:
+    return f"{path.rstrip('/')}__pending"
+
+
+def finish_pending_write(spark: SparkSession, path: str, partition_by: tuple[str, ...], sort_by: tuple[str, ...] = ()) -> None:
+    """Repeat a partition replacement of ``path`` that was stopped half-way; does nothing if there is none."""
+    pending = _pending_path(path)
+    if not table_exists(spark, pending):
+        return
+    for row in spark.read.schema(PENDING).parquet(pending).collect():
+        write_partitioned(spark.read.parquet(row["staged"]), path, partition_by, sort_by=sort_by, dynamic=True)
+    spark.createDataFrame([], PENDING).write.mode("overwrite").parquet(pending)
+
+
+def replace_partitions(
+    df: DataFrame, path: str, partition: str, values: list, sort_by: tuple[str, ...] = (),
+) -> DataFrame:
+    """Replace the partitions ``values`` of the table at ``path`` by the rows of ``df``; returns the staged rows.
+
+    The rows are staged in the shared scratch folder first, and the staging
+    folder is noted beside the table until the replacement is done. If it is
+    stopped, :func:`finish_pending_write` completes it, so no row of the old
+    partitions is lost. Partitions for which ``df`` has no row become empty.
+    """
+    spark = df.sparkSession
+    staged = f"{scratch_root(spark).rstrip('/')}/staged-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(staged)
+    rows = spark.read.schema(df.schema).parquet(staged)
+    pending = _pending_path(path)
+    spark.createDataFrame([(staged,)], PENDING).coalesce(1).write.mode("overwrite").parquet(pending)
+    write_partitioned(rows, path, (partition,), sort_by=sort_by, dynamic=True)
+    filled = {row[0] for row in rows.select(partition).distinct().collect()}
+    for value in set(values) - filled:
+        folder = partition_folder(path, partition, value)
+        if table_exists(spark, folder):
+            rows.drop(partition).limit(0).write.mode("overwrite").parquet(folder)
+    spark.createDataFrame([], PENDING).write.mode("overwrite").parquet(pending)
+    return rows

@@ -148,16 +148,16 @@ def start_latest_close_stream(
     )
     out_schema = schemas.LATEST_CLOSE
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.persist().select(
+    def replace(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.select(
             "symbol",
             bucket_start(F.col("last_trade.event_time"), interval).alias("last_bar_time"),
             F.col("last_trade.price").alias("last_close"),
         )
-        upsert_by_key(spark, rows, path, ["symbol"], out_schema)
-        batch.unpersist()
+        rows.select(*out_schema.fieldNames()).write.mode("overwrite").parquet(path)
 
-    writer = last.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
+    # Every micro-batch holds all symbols, so one that is repeated after a stop restores the whole table.
+    writer = last.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
     return _trigger(writer, available_now, processing_time).start()
 
 
@@ -176,9 +176,8 @@ def start_trade_counts_stream(
     )
     out_schema = schemas.TRADE_COUNTS
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        upsert_by_key(spark, batch.persist(), path, ["symbol"], out_schema)
-        batch.unpersist()
+    def replace(batch: DataFrame, epoch_id: int) -> None:
+        batch.select(*out_schema.fieldNames()).write.mode("overwrite").parquet(path)
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
     return _trigger(writer, available_now, processing_time).start()

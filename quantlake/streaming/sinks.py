@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quantlake.operators.joins import anti_join_small
-from quantlake.sources.lake import read_partitions, scratch_root, table_exists, write_partitioned
+from quantlake.sources.lake import finish_pending_write, read_partitions, replace_partitions, scratch_root, table_exists, write_partitioned
 
 
 def upsert_by_key(
@@ -30,6 +30,8 @@ def upsert_by_key(
     and rewritten (dynamic overwrite); otherwise the table is small and is
     rewritten whole.
     """
+    if len(partition_by) == 1:
+        finish_pending_write(spark, path, partition_by, tuple(key))
     updates = updates.select(*schema.fieldNames())
     touched: list = []
     if partition_by:
@@ -50,6 +52,9 @@ def upsert_by_key(
         keys = updates.select(*key).withColumn("_k", F.struct(*key)).select("_k")
         kept = anti_join_small(stored.withColumn("_k", F.struct(*key)), keys, "_k").drop("_k")
         combined = kept.unionByName(updates)
+    if len(partition_by) == 1:
+        replace_partitions(combined, path, partition_by[0], [v[0] for v in touched], sort_by=tuple(key))
+        return touched
     scratch_root(spark)
     staged = combined.checkpoint(eager=True)
     write_partitioned(staged, path, partition_by, sort_by=tuple(key), dynamic=bool(partition_by))

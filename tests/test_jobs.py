@@ -97,7 +97,7 @@ def test_full_build_with_state_then_incremental(spark, small_dir):
 def test_incremental_without_state_is_refused(spark, small_dir):
     lake = new_run_lake(spark, "t-no-state")
     ticks = read_ticks(spark, small_dir)
-    jobs.build_bars(spark, ticks, lake)
+    jobs.build_bars(spark, ticks, lake, keep_state=False)
     with pytest.raises(RuntimeError):
         jobs.apply_tick_batches(spark, ticks, lake)
 
