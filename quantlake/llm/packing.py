@@ -24,7 +24,7 @@ from quantlake.llm.tables import materialised, read_table
 #: Permitted sequence lengths, in tokens.
 CAPACITIES = (512, 1024, 2048, 4096)
 #: Pieces that are packed together, about; the loss at a group's end is one part-filled sequence.
-GROUP_PIECES = 50_000
+GROUP_PIECES = 5_000
 
 
 def word_count(text: str | Column) -> Column:
