@@ -10,7 +10,9 @@ similarity threshold exceed it about twice in a million cases.
 
 Copies are merged before the search. In a group of near copies not all pairs
 are made: first each set is compared with the one that leads most of its keys,
-and what this links is one component. Then only sets of different components
+and what this links is one component. A key is led by the set whose keys are
+shared most, since copies edited in different places are closer to the middle
+of their group than to each other. Then only sets of different components
 that still meet under a key are compared, component with component, in blocks
 of bounded size. All links are confirmed on full shingle sets.
 """
@@ -128,8 +130,13 @@ def _reaches(shared, n_a, n_b, percent: int):
 
 
 def _led_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links (a, b) of every set with the one that leads most of the keys it shares."""
-    leaders = rows.groupBy("key").agg(F.min("id").alias("leader"))
+    """Confirmed links (a, b) of every set with the one that leads most of the keys it shares.
+
+    ``rows`` holds id, key and ``n``, the number of sets with that key.
+    """
+    shared = rows.groupBy("id").agg(F.sum("n").alias("shared"))
+    central = F.max_by("id", F.struct("shared", -F.col("id")))
+    leaders = rows.join(shared, "id").groupBy("key").agg(central.alias("leader"))
     led = rows.join(leaders, "key").filter("id <> leader").groupBy("id", "leader").count()
     pairs = led.groupBy("id").agg(F.max(F.struct("count", "leader")).alias("most")).select("id", F.col("most.leader").alias("leader"))
 
@@ -247,13 +254,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.min_by(F.struct("signature", "keys"), "doc_id").alias("sketch"),
     ).select("s1", "s2", "id", "n_shingles", "sketch.*"))
     rows = distinct.select("id", F.explode("keys").alias("key"))
-    shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
+    shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     rows = materialised(rows.join(shared, "key"))
     sets = materialised(shingle_sets(docs, rows.select("id").distinct(), shingle_words))
     first = materialised(components(_led_links(rows, sets, percent)))
     members = distinct.select("id", "n_shingles", "signature").join(rows.select("id").distinct(), "id", "left_semi").join(first, "id", "left")
     members = materialised(members.withColumn("component", F.coalesce("component", "id")))
-    close = materialised(_close_components(rows.join(members.select("id", "component", "signature"), "id"), percent))
+    close = materialised(_close_components(rows.drop("n").join(members.select("id", "component", "signature"), "id"), percent))
     joined = components(_component_links(close, members, sets, percent))
     final = members.select("id", "component").join(joined.select(F.col("id").alias("component"), F.col("component").alias("merged")), "component", "left")
     named = distinct.select("s1", "s2", "id").join(final, "id", "left").select(
