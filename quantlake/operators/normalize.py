@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantlake.functions import nan_to_null, normalize_symbol, parse_iso_utc, utc_day
+from quantlake.functions import batch_arrival_time, nan_to_null, normalize_symbol, parse_iso_utc, utc_day
 
 BAD_TIME = "bad_time"
 BAD_SYMBOL = "bad_symbol"
+UNKNOWN_ARRIVAL_DAY = "1970-01-01"
 
 
 def normalized_trades(ticks: DataFrame) -> DataFrame:
@@ -88,3 +89,9 @@ def quarantined_ticks(ticks: DataFrame) -> DataFrame:
         )
         .where(F.col("reason").isNotNull())
     )
+
+
+def with_arrival_day(rows: DataFrame) -> DataFrame:
+    """Add ``arrival_day``, the UTC day stamped in the batch file's name; 1970-01-01 if it has no stamp."""
+    arrival = utc_day(batch_arrival_time("batch_file"))
+    return rows.withColumn("arrival_day", F.coalesce(arrival, F.lit(UNKNOWN_ARRIVAL_DAY).cast("date")))

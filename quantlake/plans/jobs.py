@@ -22,7 +22,7 @@ from quantlake.operators import features as feat
 from quantlake.operators import watchlist
 from quantlake.operators.bars import bar_state, bars_from_state, merge_bar_state, ohlcv_bars
 from quantlake.operators.joins import anti_join_small, broadcast_if_small
-from quantlake.operators.normalize import quarantined_ticks, valid_trades
+from quantlake.operators.normalize import quarantined_ticks, valid_trades, with_arrival_day
 from quantlake.operators.snapshots import latest_bars_from_snapshots
 from quantlake.sources.lake import (
     Lake,
@@ -38,9 +38,6 @@ from quantlake.sources.lake import (
 
 log = logging.getLogger(__name__)
 
-# Raw zone layout: a batch file's rows of one day form one replaceable partition.
-RAW_PARTITIONS = ("day", "batch_file")
-
 
 @dataclass(frozen=True)
 class RunReport:
@@ -70,29 +67,72 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
 
 # Landing --------------------------------------------------------------------------
 
+def _row_counts(rows: DataFrame, *keys: str) -> DataFrame:
+    scratch_root(rows.sparkSession)
+    return rows.groupBy(*keys).count().checkpoint(eager=True)
+
+
+def _land_batches(rows: DataFrame, counts: DataFrame, path: str, day: str, sort_by: tuple[str, ...] = ()) -> None:
+    """Add the batch files in ``rows`` to the table at ``path``, partitioned by ``day``, each once.
+
+    ``counts`` holds the row counts of ``rows`` by day and batch file. Batch
+    files that the table lacks on a day are appended. A day on which one is
+    there with another number of rows, as after a stopped run, is replaced; its
+    rows from other batch files stay.
+    """
+    spark = rows.sparkSession
+    finish_pending_write(spark, path, (day,), sort_by)
+    if table_exists(spark, path):
+        days = [r[0] for r in counts.select(day).distinct().collect()]
+        stored = spark.read.schema(rows.schema).parquet(path).select(*rows.columns).where(F.col(day).isin(days))
+        there = stored.groupBy(F.col(day).alias("_day"), F.col("batch_file").alias("_file")).agg(F.count(F.lit(1)).alias("_there"))
+        same_file = F.col("batch_file").eqNullSafe(F.col("_file"))
+        same = (F.col(day) == F.col("_day")) & same_file
+        expected = counts.groupBy(day, "batch_file").agg(F.sum("count").alias("_expected"))
+        state = expected.join(there, same, "left").select(day, "batch_file", "_expected", "_there").checkpoint(eager=True)
+        partial = [r[0] for r in state.where("_there <> _expected").select(day).distinct().collect()]
+        if partial:
+            incoming = broadcast_if_small(counts.select(F.col("batch_file").alias("_file")).distinct())
+            others = stored.where(F.col(day).isin(partial)).join(incoming, same_file, "left_anti")
+            whole = others.unionByName(rows.where(F.col(day).isin(partial)))
+            replace_partitions(whole.hint("rebalance", F.col(day)), path, day, partial, sort_by)
+        missing = state.where(F.col("_there").isNull() & ~F.col(day).isin(partial))
+        if missing.isEmpty():
+            return
+        missing = missing.select(F.col(day).alias("_day"), F.col("batch_file").alias("_file"))
+        rows = rows.join(broadcast_if_small(missing), same, "left_semi")
+    # Rebalancing gathers a day's rows in few files and splits large days.
+    write_partitioned(rows.hint("rebalance", F.col(day)), path, (day,), sort_by=sort_by, mode="append")
+
+
 def land_trades(spark: SparkSession, ticks: DataFrame, config: DataFrame, lake: Lake) -> RunReport:
-    """Land raw ticks in the raw zone: valid ticks of tracked symbols partitioned by day and
-    batch file, invalid ticks in the quarantine partitioned by batch file.
+    """Land raw ticks in the raw zone: valid ticks of tracked symbols partitioned by day,
+    invalid ticks in the quarantine partitioned by day of arrival.
 
-    Each (day, batch file) partition is replaced as a whole, so a repeated or
-    restarted run lands every batch file exactly once. An empty watchlist is an error.
+    A repeated or restarted run lands every batch file exactly once. An empty
+    watchlist is an error.
     """
     tracked = watchlist.require_nonempty(watchlist.tracked_symbols(config))
     require_rows(ticks, "raw ticks")
     trades = watchlist.keep_tracked(valid_trades(ticks, keep_raw_columns=True), tracked)
-    write_partitioned(trades, lake.raw_trades, RAW_PARTITIONS, sort_by=("symbol", "event_time"), dynamic=True)
-    write_partitioned(quarantined_ticks(ticks), lake.quarantine, ("batch_file",), dynamic=True)
-    # Count what this run landed from its own input, not the whole (growing) raw zone.
-    n_rows, n_symbols = _summary(trades)
+    counts = _row_counts(trades, "day", "batch_file", "symbol")
+    _land_batches(trades, counts, lake.raw_trades, "day", sort_by=("symbol", "event_time"))
+    _land_quarantine(ticks, lake)
+    n_rows, n_symbols = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_distinct("symbol")).first()
     return RunReport("land_trades", ticks.count(), n_rows, n_symbols).log()
 
 
+def _land_quarantine(ticks: DataFrame, lake: Lake) -> int:
+    rejected = with_arrival_day(quarantined_ticks(ticks))
+    counts = _row_counts(rejected, "arrival_day", "batch_file")
+    _land_batches(rejected, counts, lake.quarantine, "arrival_day")
+    return counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+
+
 def write_quarantine(spark: SparkSession, ticks: DataFrame, lake: Lake) -> RunReport:
-    """Write unusable tick records, with their reasons, to the quarantine folder
-    (partitioned by batch file; each batch file's partition is replaced whole)."""
-    rejected = quarantined_ticks(ticks)
-    write_partitioned(rejected, lake.quarantine, ("batch_file",), dynamic=True)
-    return RunReport("write_quarantine", ticks.count(), rejected.count(), -1).log()
+    """Write unusable tick records, with their reasons, to the quarantine folder, partitioned
+    by day of arrival; a repeated run writes every batch file once."""
+    return RunReport("write_quarantine", ticks.count(), _land_quarantine(ticks, lake), -1).log()
 
 
 def save_watchlist_version(spark: SparkSession, config: DataFrame, edits: DataFrame, lake: Lake) -> DataFrame:

@@ -26,7 +26,7 @@ from quantlake import schemas
 from quantlake.functions import bucket_start
 from quantlake.operators import watchlist
 from quantlake.operators.bars import bar_state, bars_from_state
-from quantlake.operators.normalize import quarantined_ticks, valid_trades
+from quantlake.operators.normalize import quarantined_ticks, valid_trades, with_arrival_day
 from quantlake.plans.jobs import refresh_features_incremental
 from quantlake.sources.lake import Lake, read_partitioned
 from quantlake.streaming.sinks import upsert_by_key
@@ -51,7 +51,7 @@ def start_trade_landing(
 ) -> list[StreamingQuery]:
     """Land a tick stream with the batch landing rules: valid ticks of tracked symbols to
     the raw zone, unusable ticks to the quarantine, in the same folder layout
-    as batch landing (day, then batch file).
+    as batch landing (by day, and by day of arrival).
 
     Returns the two running queries (trades and quarantine), each with its
     own checkpoint under ``checkpoint_root``. The file sink's commit log makes
@@ -63,13 +63,13 @@ def start_trade_landing(
     trades_writer = (
         trades.writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint_root}/trades")
-        .partitionBy("day", "batch_file")
+        .partitionBy("day")
         .outputMode("append")
     )
     quarantine_writer = (
-        quarantined_ticks(ticks).writeStream.format("parquet")
+        with_arrival_day(quarantined_ticks(ticks)).writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint_root}/quarantine")
-        .partitionBy("batch_file")
+        .partitionBy("arrival_day")
         .outputMode("append")
     )
     q1 = _trigger(trades_writer, available_now, processing_time).start(lake.raw_trades)

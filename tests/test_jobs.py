@@ -169,6 +169,15 @@ def test_landing_after_a_stopped_run_lands_each_row_once(spark, small_dir):
     lake = new_run_lake(spark, "t-stopped-landing")
     # A run stopped half-way: half of the rows of an early slice of batch files.
     early = expected.where(F.col("batch_file") < "trades_batch_20240210").where(F.col("row_index") % 2 == 0)
-    write_partitioned(early, lake.raw_trades, ("day", "batch_file"), dynamic=True)
+    write_partitioned(early, lake.raw_trades, ("day",))
     jobs.land_trades(spark, ticks, cfg, lake)
     assert _same(jobs.read_landed_trades(spark, lake), expected.select(*schemas.TRADES.fieldNames()))
+
+
+def test_landing_file_counts_follow_days_not_batches(spark, small_dir):
+    ticks, cfg = read_ticks(spark, small_dir), read_ticker_config(spark, small_dir)
+    lake = new_run_lake(spark, "t-landing-files")
+    jobs.land_trades(spark, ticks.repartition(4), cfg, lake)
+    files = _files_by_day(lake.raw_trades.replace("file:", ""))
+    assert files and max(map(len, files.values())) <= 2
+    assert ticks.select("batch_file").distinct().count() > 2 * len(files)
