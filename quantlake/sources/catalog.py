@@ -38,7 +38,7 @@ class TableSpec:
 def lake_tables(lake: Lake, raw_db: str = RAW_DB, curated_db: str = CURATED_DB) -> list[TableSpec]:
     """The three lake tables: landed trades, 5-minute bars and features."""
     return [
-        TableSpec(raw_db, "trades", schemas.TRADES, ("day", "batch_file"), lake.raw_trades),
+        TableSpec(raw_db, "trades", schemas.TRADES, ("day",), lake.raw_trades),
         TableSpec(curated_db, "bars_5m", schemas.BARS, ("day",), lake.bars),
         TableSpec(curated_db, "ml_features_5m", schemas.FEATURES, ("day",), lake.features),
     ]
