@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quantlake.functions import batch_arrival_time, nan_to_null, normalize_symbol, parse_iso_utc, utc_day
-from quantlake.operators.joins import BROADCAST_MAX_ROWS, is_small
+from quantlake.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from quantlake.sources.lake import scratch_root
 
 
@@ -120,12 +120,11 @@ def redelivered_trades(ticks: DataFrame, max_candidate_hashes: int = BROADCAST_M
 
     Grouping treats NULL as equal to NULL and NaN as equal to NaN. To keep the
     wide shuffle small, a first pass groups only a 64-bit hash of the content
-    with its batch file and keeps hashes seen in two or more files. When that
-    set is small enough to broadcast (its size is checked), only rows with such
-    a hash are grouped by their full content, which also makes hash collisions
-    harmless; otherwise every row is grouped by content. Counts are reduced
-    per (content, file) first, so a heavily repeated record is pre-aggregated
-    on the map side.
+    with its batch file and keeps hashes seen in two or more files. Only rows
+    with such a hash are grouped by their full content, which also makes hash
+    collisions harmless. The hashes are broadcast if a check finds them few
+    enough, else joined by a shuffle. Counts are reduced per (content, file)
+    first, so a heavily repeated record is pre-aggregated on the map side.
     """
     # 0.0 and -0.0 group together, so they must hash together too.
     price = F.when(F.col("price") == 0, F.lit(0.0)).otherwise(F.col("price"))
@@ -138,9 +137,7 @@ def redelivered_trades(ticks: DataFrame, max_candidate_hashes: int = BROADCAST_M
     )
     scratch_root(ticks.sparkSession)
     spread = spread.checkpoint(eager=True)
-    candidates = ticks
-    if is_small(spread, max_candidate_hashes):
-        candidates = ticks.withColumn("_h", content_hash).join(F.broadcast(spread), "_h", "left_semi")
+    candidates = ticks.withColumn("_h", content_hash).join(broadcast_if_small(spread, max_candidate_hashes), "_h", "left_semi")
     per_file = candidates.groupBy(*REDELIVERY_COLUMNS, "batch_file").agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_file.groupBy(*REDELIVERY_COLUMNS)
