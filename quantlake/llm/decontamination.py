@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quantlake.llm.tables import materialised, read_table, utf8
 from quantlake.llm.text import MULTIPLIER, HashedTexts, hashed_texts, mix
@@ -102,19 +102,24 @@ class Benchmark:
                 yield text, item, int(start + shift + first - texts.ends[text]), int(start + first - self.ends[item]), last - first, same
 
 
+def _folded(text: str) -> Column:
+    """A text column as UTF-8 bytes without letter case; ß is written SS in capitals, and Σ stands for both σ and ς."""
+    return utf8(F.translate(F.replace(F.lower(text), F.lit("ß"), F.lit("ss")), "ς", "σ"))
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Passages of ``benchmark`` (item_id, text) that stand in ``docs`` (doc_id, text).
 
     One row per document, item and place: doc_id, item_id, the first word of
     the overlap in either text (from 0), its number of words and how many of
-    them are equal. Words are plain words, letter case aside. Missing and
+    them are equal. Words are plain words, letter case aside in every script. Missing and
     empty texts overlap with nothing; repeated rows are reported each time.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", utf8("text").alias("text"))
+    items = benchmark.select("item_id", _folded("text").alias("text"))
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // 5
     blocks = total // block_words + 1
-    texts = docs.select("doc_id", utf8("text").alias("text"))
+    texts = docs.select("doc_id", _folded("text").alias("text"))
     ids = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}"
     schema = f"{ids}, doc_word long, item_word long, n_words long, n_equal long"
     found = spark.createDataFrame([], schema)
