@@ -24,9 +24,9 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialised(df: DataFrame) -> DataFrame:
+def materialised(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """``df`` computed once and written to the shared checkpoint folder, so that several later steps
     read it, also after executors are lost."""
     path = new_folder(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
