@@ -31,7 +31,7 @@ from quantlake.llm.tables import read_table
 #: How texts are cut into words: contractions, letters, digits or other characters after at most one space, white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words that a task remembers before it forgets them all, and characters of text that it encodes together.
-_REMEMBERED, _TOGETHER = 500_000, 4 << 20
+_REMEMBERED, _TOGETHER = 200_000, 1 << 20
 _END, _GONE = -1, -2
 
 

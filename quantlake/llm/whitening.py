@@ -137,9 +137,9 @@ def whiten(x: str, whitening: Whitening, components: int = COMPONENTS) -> Column
         if not len(vectors):
             return pd.DataFrame({"deviation": pd.array([], "Int64"), "whitened": []})
         x = np.stack(vectors)
-        small = exact and np.abs(x).max() < (1 << 52) // n
+        small = exact and int(np.abs(x).max()) < (1 << 52) // n
         d = n * x - np.array(sums) if small else n * x.astype(object) - np.array(sums, object)
-        if not small or np.abs(d).max() ** 2 >= (1 << 63) // len(sums):
+        if not small or int(np.abs(d).max()) ** 2 >= (1 << 63) // len(sums):
             deviation = [total if total < 1 << 63 else None for total in (d.astype(object) ** 2).sum(1)]
         else:
             deviation = (d**2).sum(1)
