@@ -12,14 +12,15 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantlake import schemas
 from quantlake.functions import utc_day
 from quantlake.operators import features as feat
-from quantlake.operators import watchlist
+from quantlake.operators import signals, watchlist
 from quantlake.operators.bars import bar_state, bars_from_state, merge_bar_state, ohlcv_bars
 from quantlake.operators.joins import anti_join_small, broadcast_if_small
 from quantlake.operators.normalize import quarantined_ticks, valid_trades, with_arrival_day
@@ -38,6 +39,9 @@ from quantlake.sources.lake import (
 
 log = logging.getLogger(__name__)
 
+#: Order of rows in the files of the raw trade zone.
+RAW_ORDER = ("symbol", "event_time")
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -67,65 +71,81 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
 
 # Landing --------------------------------------------------------------------------
 
-def _row_counts(rows: DataFrame, *keys: str) -> DataFrame:
+def row_counts(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows per combination of ``keys``, computed once."""
     scratch_root(rows.sparkSession)
     return rows.groupBy(*keys).count().checkpoint(eager=True)
 
 
-def _land_batches(rows: DataFrame, counts: DataFrame, path: str, day: str, sort_by: tuple[str, ...] = ()) -> None:
-    """Add the batch files in ``rows`` to the table at ``path``, partitioned by ``day``, each once.
+def land_batches(
+    rows: DataFrame, counts: DataFrame, path: str, day: str, unit: tuple[str, ...] = ("batch_file",), sort_by: tuple[str, ...] = (),
+) -> None:
+    """Add ``rows`` to the table at ``path``, partitioned by ``day``, each ``unit`` of them once.
 
-    ``counts`` holds the row counts of ``rows`` by day and batch file. Batch
-    files that the table lacks on a day are appended. A day on which one is
-    there with another number of rows, as after a stopped run, is replaced; its
-    rows from other batch files stay.
+    ``counts`` holds the row counts of ``rows`` by day and unit. Units that the
+    table lacks on a day are appended. A day on which one is there with another
+    number of rows, as after a stopped run, is replaced; all its rows of other
+    units stay, also if they are not among ``rows`` any more.
     """
     spark = rows.sparkSession
     finish_pending_write(spark, path, (day,), sort_by)
     if table_exists(spark, path):
+        def matches(names: dict[str, str]) -> Column:
+            same = [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()]
+            return reduce(lambda a, b: a & b, same)
+
+        keys = {name: f"_{name}" for name in (day, *unit)}
+        renamed = [F.col(name).alias(other) for name, other in keys.items()]
         days = [r[0] for r in counts.select(day).distinct().collect()]
         stored = spark.read.schema(rows.schema).parquet(path).select(*rows.columns).where(F.col(day).isin(days))
-        there = stored.groupBy(F.col(day).alias("_day"), F.col("batch_file").alias("_file")).agg(F.count(F.lit(1)).alias("_there"))
-        same_file = F.col("batch_file").eqNullSafe(F.col("_file"))
-        same = (F.col(day) == F.col("_day")) & same_file
-        expected = counts.groupBy(day, "batch_file").agg(F.sum("count").alias("_expected"))
-        state = expected.join(there, same, "left").select(day, "batch_file", "_expected", "_there").checkpoint(eager=True)
+        there = stored.groupBy(*renamed).agg(F.count(F.lit(1)).alias("_there"))
+        expected = counts.groupBy(*keys).agg(F.sum("count").alias("_expected"))
+        state = expected.join(there, matches(keys), "left").select(*keys, "_expected", "_there").checkpoint(eager=True)
         partial = [r[0] for r in state.where("_there <> _expected").select(day).distinct().collect()]
         if partial:
-            incoming = broadcast_if_small(counts.select(F.col("batch_file").alias("_file")).distinct())
-            others = stored.where(F.col(day).isin(partial)).join(incoming, same_file, "left_anti")
+            incoming = broadcast_if_small(state.where(F.col(day).isin(partial)).select(*renamed))
+            others = stored.where(F.col(day).isin(partial)).join(incoming, matches(keys), "left_anti")
             whole = others.unionByName(rows.where(F.col(day).isin(partial)))
             replace_partitions(whole.hint("rebalance", F.col(day)), path, day, partial, sort_by)
         missing = state.where(F.col("_there").isNull() & ~F.col(day).isin(partial))
         if missing.isEmpty():
             return
-        missing = missing.select(F.col(day).alias("_day"), F.col("batch_file").alias("_file"))
-        rows = rows.join(broadcast_if_small(missing), same, "left_semi")
+        rows = rows.join(broadcast_if_small(missing.select(*renamed)), matches(keys), "left_semi")
     # Rebalancing gathers a day's rows in few files and splits large days.
     write_partitioned(rows.hint("rebalance", F.col(day)), path, (day,), sort_by=sort_by, mode="append")
 
 
+def land_tracked(trades: DataFrame, lake: Lake) -> tuple[int, int]:
+    """Add trades to the raw zone, those of each batch file and symbol once; returns their rows and symbols.
+
+    Landing a batch again after the watchlist has changed therefore adds what
+    new symbols lack and leaves the history of removed ones alone.
+    """
+    counts = row_counts(trades, "day", "batch_file", "symbol")
+    land_batches(trades, counts, lake.raw_trades, "day", ("batch_file", "symbol"), sort_by=RAW_ORDER)
+    return tuple(counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_distinct("symbol")).first())
+
+
 def land_trades(spark: SparkSession, ticks: DataFrame, config: DataFrame, lake: Lake) -> RunReport:
     """Land raw ticks in the raw zone: valid ticks of tracked symbols partitioned by day,
     invalid ticks in the quarantine partitioned by day of arrival.
 
-    A repeated or restarted run lands every batch file exactly once. An empty
-    watchlist is an error.
+    A repeated or restarted run lands every batch file exactly once. Symbols
+    taken off the watchlist keep what was landed of them. An empty watchlist is
+    an error.
     """
     tracked = watchlist.require_nonempty(watchlist.tracked_symbols(config))
     require_rows(ticks, "raw ticks")
     trades = watchlist.keep_tracked(valid_trades(ticks, keep_raw_columns=True), tracked)
-    counts = _row_counts(trades, "day", "batch_file", "symbol")
-    _land_batches(trades, counts, lake.raw_trades, "day", sort_by=("symbol", "event_time"))
+    n_rows, n_symbols = land_tracked(trades, lake)
     _land_quarantine(ticks, lake)
-    n_rows, n_symbols = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_distinct("symbol")).first()
     return RunReport("land_trades", ticks.count(), n_rows, n_symbols).log()
 
 
 def _land_quarantine(ticks: DataFrame, lake: Lake) -> int:
     rejected = with_arrival_day(quarantined_ticks(ticks))
-    counts = _row_counts(rejected, "arrival_day", "batch_file")
-    _land_batches(rejected, counts, lake.quarantine, "arrival_day")
+    counts = row_counts(rejected, "arrival_day", "batch_file")
+    land_batches(rejected, counts, lake.quarantine, "arrival_day")
     return counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
 
 
@@ -359,6 +379,23 @@ def refresh_features_incremental(spark: SparkSession, lake: Lake, changed_bars:
     return days
 
 
+# Signals ------------------------------------------------------------------------------------
+
+def build_signals(spark: SparkSession, bars: DataFrame, lake: Lake) -> None:
+    """Replace the signals table by the signals of ``bars``."""
+    write_partitioned(signals.trade_signals(bars), lake.signals, ("day",), sort_by=("symbol", "bar_start_time"), cluster=True)
+
+
+def read_signals(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The curated trade signals."""
+    return read_partitioned(spark, lake.signals, schemas.SIGNALS)
+
+
+def build_positions(spark: SparkSession, bars: DataFrame, lake: Lake) -> None:
+    """Replace the list of positions that the stored signals open at the prices of ``bars``."""
+    write_partitioned(signals.positions(read_signals(spark, lake), bars), lake.positions, (), sort_by=("symbol", "entry_time"))
+
+
 APPLIED = "batch_file string"
 
 

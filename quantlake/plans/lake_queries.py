@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quantlake import schemas
-from quantlake.operators import watchlist
+from quantlake.operators import signals, watchlist
 from quantlake.operators.bars import ohlcv_bars
 from quantlake.operators.normalize import valid_trades
-from quantlake.plans import jobs
+from quantlake.operators.suspects import without_suspect_prices
+from quantlake.plans import jobs, raw_zone
 from quantlake.sources import catalog, tables
 from quantlake.sources.lake import Lake, new_run_lake, read_partitioned, write_partitioned
 
@@ -74,8 +75,11 @@ def apply_watchlist_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a lake, register its three tables in the catalog and count them by name."""
-    return catalog.register_lake_tables(spark, refreshed_lake(spark, data_dir, "catalog"))
+    """Build a lake, register its three tables in the catalog and count them by name.
+
+    Each call builds a lake of its own, to which tables registered earlier are re-pointed.
+    """
+    return catalog.register_lake_tables(spark, refreshed_lake(spark, data_dir, "catalog"), replace=True)
 
 
 def discover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +96,39 @@ def write_partitioned_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     path = lake.path("curated", "bars_by_day_symbol")
     write_partitioned(bars, path, ("day", "symbol"), sort_by=("bar_start_time",), cluster=True)
     return read_partitioned(spark, path, schemas.BARS)
+
+
+def land_stamped_batch(spark: SparkSession, data_dir: str, run_time: str = "2024-03-08T09:05:00+01:00") -> DataFrame:
+    """Land all raw ticks of tracked symbols as the one batch of a run at ``run_time``, and read the zone back."""
+    lake = new_run_lake(spark, "stamped")
+    raw_zone.land_stamped_batch(spark, tables.read_ticks(spark, data_dir), tables.read_ticker_config(spark, data_dir), lake, run_time)
+    return jobs.read_landed_trades(spark, lake)
+
+
+def backfill_added_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land raw ticks under the saved watchlist, apply the form edits to it, and add the history of new symbols."""
+    lake = new_run_lake(spark, "backfill")
+    ticks, config = tables.read_ticks(spark, data_dir), tables.read_ticker_config(spark, data_dir)
+    jobs.land_trades(spark, ticks, config, lake)
+    edited = watchlist.apply_watchlist_edits(config, tables.read_ticker_edits(spark, data_dir))
+    raw_zone.backfill_added_symbols(spark, ticks, watchlist.tracked_symbols(config), edited, lake)
+    return jobs.read_landed_trades(spark, lake)
+
+
+def build_trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the signals of crossing averages over bars from all raw ticks, and read them back."""
+    lake = new_run_lake(spark, "signals")
+    jobs.build_signals(spark, ohlcv_bars(valid_trades(tables.read_ticks(spark, data_dir))), lake)
+    return jobs.read_signals(spark, lake)
+
+
+def backtest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following the signals would have returned per symbol, at prices without suspect trades.
+
+    The positions themselves are written to the lake too.
+    """
+    lake = new_run_lake(spark, "backtest")
+    trades = valid_trades(tables.read_ticks(spark, data_dir))
+    jobs.build_signals(spark, ohlcv_bars(trades), lake)
+    jobs.build_positions(spark, ohlcv_bars(without_suspect_prices(trades)), lake)
+    return signals.backtest(spark.read.parquet(lake.positions))

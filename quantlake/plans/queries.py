@@ -16,6 +16,7 @@ from quantlake.operators.bars import ohlcv_bars
 from quantlake.operators.normalize import normalized_trades, quarantined_ticks, valid_trades
 from quantlake.operators.pricepath import floored_price_path as _floored_price_path
 from quantlake.operators.reconcile import reconcile_bars
+from quantlake.operators.suspects import FACTOR, suspect_prices as _suspect_prices
 from quantlake.sources import tables
 from quantlake.sources.lake import scratch_root
 
@@ -64,6 +65,11 @@ def quarantine_bad_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined_ticks(tables.read_ticks(spark, data_dir))
 
 
+def suspect_prices(spark: SparkSession, data_dir: str, factor: float = FACTOR) -> DataFrame:
+    """Valid trades whose price is impossible or more than ``factor`` times off the symbol's typical price that day."""
+    return _suspect_prices(valid_trades(tables.read_ticks(spark, data_dir)), factor)
+
+
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw batch file: rows, bad times, bad symbols, missing prices/sizes, full repeats."""
     return quality.data_quality_report(tables.read_ticks(spark, data_dir))

@@ -98,3 +98,12 @@ TRADE_COUNTS = T.StructType([
     T.StructField("n_trades", T.LongType()),
     T.StructField("total_size", T.LongType()),
 ])
+
+# Trade signals (partitioned by day).
+SIGNALS = T.StructType([
+    *[BARS[c] for c in ("symbol", "bar_start_time", "day")],
+    T.StructField("signal", T.StringType()),
+    BARS["close_price"],
+    T.StructField("ma_5", T.DoubleType()),
+    T.StructField("ma_20", T.DoubleType()),
+])

@@ -2,21 +2,23 @@
 
 Zones (any Hadoop filesystem URI works as the root):
 
-* ``raw/trades``          landed trades, partitioned by ``day`` then ``batch_file``
-* ``raw/quarantine``      unusable tick records, partitioned by ``batch_file``
+* ``raw/trades``          landed trades, partitioned by ``day``
+* ``raw/quarantine``      unusable tick records, partitioned by day of arrival
 * ``curated/bars_5m``     5-minute bars, partitioned by ``day``
 * ``curated/ml_features`` features and labels, partitioned by ``day``
+* ``curated/trade_signals``, ``curated/positions``  signals by ``day``, and the positions they open
 * ``config/watchlist``    saved watchlist versions
 
-Writes are idempotent: curated tables are replaced, and raw landings replace
-exactly the (day, batch file) partitions they write, so repeating or
-restarting a run never duplicates rows.
+Writes are idempotent: curated tables are replaced, and raw landings add what
+the zone lacks of each batch file, so repeating or restarting a run never
+duplicates rows.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,14 @@ class Lake:
     def features(self) -> str:
         return self._join("curated", "ml_features")
 
+    @property
+    def signals(self) -> str:
+        return self._join("curated", "trade_signals")
+
+    @property
+    def positions(self) -> str:
+        return self._join("curated", "positions")
+
     @property
     def watchlist(self) -> str:
         return self._join("config", "watchlist")
@@ -185,6 +195,7 @@ def finish_pending_write(spark: SparkSession, path: str, partition_by: tuple[str
 
 def replace_partitions(
     df: DataFrame, path: str, partition: str, values: list, sort_by: tuple[str, ...] = (),
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Replace the partitions ``values`` of the table at ``path`` by the rows of ``df``; returns the staged rows.
 
@@ -192,6 +203,8 @@ def replace_partitions(
     folder is noted beside the table until the replacement is done. If it is
     stopped, :func:`finish_pending_write` completes it, so no row of the old
     partitions is lost. Partitions for which ``df`` has no row become empty.
+    ``arrange`` may deal the rows to tasks before they are written; each task
+    writes one file per partition.
     """
     spark = df.sparkSession
     staged = f"{scratch_root(spark).rstrip('/')}/staged-{uuid.uuid4().hex[:12]}"
@@ -199,7 +212,7 @@ def replace_partitions(
     rows = spark.read.schema(df.schema).parquet(staged)
     pending = _pending_path(path)
     spark.createDataFrame([(staged,)], PENDING).coalesce(1).write.mode("overwrite").parquet(pending)
-    write_partitioned(rows, path, (partition,), sort_by=sort_by, dynamic=True)
+    write_partitioned(arrange(rows), path, (partition,), sort_by=sort_by, dynamic=True)
     filled = {row[0] for row in rows.select(partition).distinct().collect()}
     for value in set(values) - filled:
         folder = partition_folder(path, partition, value)

@@ -88,7 +88,8 @@ def read_snapshot_files(spark: SparkSession, folder: str, pattern: str = SNAPSHO
     )
 
 
-def stamp_batch(trades: DataFrame, run_time, writer: str = "w000") -> DataFrame:
-    """Give rows produced by one run the batch name its raw file would carry."""
-    name = F.concat(F.lit("trades_batch_"), run_stamp(F.lit(run_time).cast("timestamp")), F.lit(f"_{writer}.parquet"))
+def stamp_batch(trades: DataFrame, run_time, writer: str | None = "w000") -> DataFrame:
+    """Give rows produced by one run the batch name its raw file would carry; ``writer`` None for a run's only file."""
+    end = f"_{writer}.parquet" if writer else ".parquet"
+    name = F.concat(F.lit("trades_batch_"), run_stamp(F.lit(run_time).cast("timestamp")), F.lit(end))
     return trades.withColumn("batch_file", name)

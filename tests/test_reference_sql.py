@@ -54,6 +54,11 @@ CASES = {
     queries.tracked_trades: "tracked_trades",
     queries.untracked_symbol_report: "untracked_symbol_report",
     queries.floored_price_path: "floored_price_path",
+    queries.suspect_prices: "suspect_prices",
+    lake_queries.land_stamped_batch: "land_stamped_batch",
+    lake_queries.backfill_added_symbols: "backfill_added_symbols",
+    lake_queries.build_trade_signals: "build_trade_signals",
+    lake_queries.backtest_signals: "backtest_signals",
     lake_queries.build_bars_5m: "bars_5m",
     lake_queries.build_ml_features: "snapshot_features",
     lake_queries.refresh_lake: "ml_features",
