@@ -18,9 +18,10 @@ from collections.abc import Iterator
 
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from quantlake.llm.tables import new_folder, read_table, utf8
+from quantlake.llm.tables import materialised, new_folder, read_table, utf8
+from quantlake.operators.joins import broadcast_if_small
 
 #: Pages with fewer bytes are always stored in full.
 LEAST_REVISIT_BYTES = 1000
@@ -30,6 +31,7 @@ ARCHIVE_BYTES = 32 << 20
 DICTIONARY_PAGES, DICTIONARY_PAGE_BYTES = 400, 64 << 10
 DICTIONARY_BYTES = 64 << 10
 
+_READ_BYTES = 4 << 10
 _DICTIONARY_FRAME = 0x184D2A5D
 _EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0)
 
@@ -70,18 +72,21 @@ def parse_record(record: bytes) -> dict:
 
 def read_archive(content: bytes) -> Iterator[bytes]:
     """The records of an archive, one after another; its dictionary may be missing."""
-    dictionary, at = None, 0
+    decompressor, at, view = zstandard.ZstdDecompressor(), 0, memoryview(content)
     while at < len(content):
         magic, size = struct.unpack_from("<II", content, at)
         if magic & 0xFFFFFFF0 == 0x184D2A50:
             if magic == _DICTIONARY_FRAME:
-                dictionary = zstandard.ZstdCompressionDict(content[at + 8 : at + 8 + size])
+                decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content[at + 8 : at + 8 + size]))
             at += 8 + size
             continue
-        reader = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
-        record = reader.decompress(memoryview(content)[at:])
-        yield record
-        at = len(content) - len(reader.unused_data)
+        # What follows the record is handed back, so only a small part of the archive is given at a time.
+        reader, parts = decompressor.decompressobj(), []
+        while not reader.eof and at < len(content):
+            parts.append(reader.decompress(view[at : at + _READ_BYTES]))
+            at += _READ_BYTES
+        at = min(at, len(content)) - len(reader.unused_data)
+        yield b"".join(parts)
 
 
 def build_dictionary(records: list[bytes], size: int = DICTIONARY_BYTES) -> bytes | None:
@@ -92,6 +97,10 @@ def build_dictionary(records: list[bytes], size: int = DICTIONARY_BYTES) -> byte
         return None
 
 
+def _record_name(page_id: str) -> Column:
+    return F.concat(F.lit("urn:page:"), F.col(page_id).cast("string"))
+
+
 def revisits(pages: DataFrame, least_bytes: int = LEAST_REVISIT_BYTES) -> DataFrame:
     """``pages`` (page_id, digest, payload_bytes) that repeat the content of a page with a larger id,
     as (page_id, digest, refers_to). Rows that repeat that largest id are no revisits."""
@@ -112,8 +121,16 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     known = hashed.select("page_id", "digest", "payload_bytes")
     total = known.agg(F.coalesce(F.sum("payload_bytes"), F.lit(0))).first()[0]
     archives = total // ARCHIVE_BYTES + 1
-    records = hashed.join(revisits(known), ["page_id", "digest"], "left")
-    samples = hashed.filter(F.col("payload_bytes") <= DICTIONARY_PAGE_BYTES).orderBy(F.xxhash64("page_id")).limit(DICTIONARY_PAGES)
+    older = broadcast_if_small(materialised(revisits(known)))
+    # Record names are made here as text: pandas would turn large ids beside missing ones into rounded numbers.
+    records = hashed.join(older, ["page_id", "digest"], "left").select(
+        _record_name("page_id").alias("id"), _record_name("refers_to").alias("refers_to"), "url", "digest", "payload_bytes",
+        F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b"")).alias("payload"),
+    )
+    # The pages themselves are read for the chosen ids only.
+    usable = known.filter(F.col("payload_bytes") <= DICTIONARY_PAGE_BYTES)
+    chosen = [row[0] for row in usable.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(DICTIONARY_PAGES).collect()]
+    samples = hashed.filter(F.col("page_id").isin(chosen) & (F.col("payload_bytes") <= DICTIONARY_PAGE_BYTES)).limit(DICTIONARY_PAGES)
     dictionary = build_dictionary([
         record_bytes(f"urn:page:{r.page_id}", r.url, r.digest, r.payload_bytes, None, bytes(r.payload)) for r in samples.collect()
     ])
@@ -128,14 +145,12 @@ def write_archives(pages: DataFrame, folder: str) -> None:
                 rows.append(struct.pack("<II", _DICTIONARY_FRAME, len(dictionary)) + dictionary + _EMPTY_FRAME[:-1])
                 begun = True
             for r in batch.itertuples():
-                older = None if pd.isna(r.refers_to) else f"urn:page:{int(r.refers_to)}"
-                record = record_bytes(f"urn:page:{r.page_id}", r.url, r.digest, r.payload_bytes, older, r.payload)
+                record = record_bytes(r.id, r.url, r.digest, r.payload_bytes, r.refers_to, r.payload)
                 rows.append(compressor.compress(record) + _EMPTY_FRAME[:-1])
             yield pd.DataFrame({"frame": rows})
 
-    slim = records.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b"")))
-    slim = slim.repartition(archives, F.xxhash64("page_id", "digest"))
-    frames = slim.mapInPandas(compress, "frame binary").select(F.col("frame").cast("string").alias("value"))
+    dealt = records.repartition(archives, F.xxhash64("id", "digest"))
+    frames = dealt.mapInPandas(compress, "frame binary").select(F.col("frame").cast("string").alias("value"))
     frames.write.option("lineSep", "\0").option("compression", "none").text(folder)
 
 
