@@ -3,9 +3,11 @@
 Documents longer than the longest permitted sequence are cut into full
 sequences and a rest. The pieces are then placed best fit first: each piece,
 longest first, goes to the open sequence it fills up most. If none has room, a
-new one is opened in the size that wastes least for the piece and what is
-still to come, and in the end every sequence shrinks to the smallest permitted
-length that holds its contents.
+new one is opened in the size that costs least for each token it is likely to
+hold: a long sequence costs more per token, since attention compares all its
+tokens with each other, and a short one leaves less room to be filled by what is
+still to come. In the end every sequence shrinks to the smallest permitted length
+that holds its contents.
 
 Only ids and lengths are gathered for this, in groups of bounded size that are
 packed by themselves, so any number of documents can be packed.
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Sequence
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
@@ -23,6 +26,8 @@ from quantlake.llm.tables import materialised, read_table
 
 #: Permitted sequence lengths, in tokens.
 CAPACITIES = (512, 1024, 2048, 4096)
+#: Tokens of a sequence in which comparing tokens with each other costs as much as all other work on them.
+ATTENTION_TOKENS = 8192
 #: Pieces that are packed together, about; the loss at a group's end is one part-filled sequence.
 GROUP_PIECES = 5_000
 
@@ -36,41 +41,43 @@ def word_count(text: str | Column) -> Column:
 def best_fit(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES) -> list[tuple[int, int, int]]:
     """(sequence, position in it, capacity) of every piece; pieces must fit the largest capacity.
 
-    A sequence is opened in the permitted size with the least waste per token,
-    where remaining room counts as waste only as far as no shorter piece is
-    left to fill it. Equal lengths are placed in the given order.
+    A sequence is opened in the permitted size with the least cost per token
+    that it is expected to hold. Equal lengths are placed in the given order.
     """
     order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
     sizes = sorted(capacities)
-    shortest = lengths[order[-1]] if order else 0
-    left = sum(lengths)
+    falling = [-lengths[i] for i in order]
+    to_come = [*accumulate(reversed(falling), initial=0)][::-1]  # minus the tokens from each place in the order on
     room: list[tuple[int, int]] = []  # open sequences by free room
+    open_room = 0
     used: list[int] = []
     places = [(0, 0)] * len(lengths)
-    for i in order:
+    for at, i in enumerate(order, 1):
         length = lengths[i]
-        at = bisect_left(room, (length, -1))
-        if at < len(room):
-            free, sequence = room.pop(at)
+
+        def cost(size: int) -> float:
+            """Cost per token: what fits into the new room is shared by all open sequences according to their room."""
+            free = size - length
+            fitting = -to_come[max(at, bisect_left(falling, -free))]
+            held = length + (free * min(1.0, fitting / (open_room + free)) if free else 0)
+            return size * (1 + size / ATTENTION_TOKENS) / held
+
+        found = bisect_left(room, (length, -1))
+        if found < len(room):
+            free, sequence = room.pop(found)
+            open_room -= free
         else:
-            fitting = [size for size in sizes if size >= length]
-            free = min(fitting, key=lambda size: (_waste(size - length, shortest, left - length) / size, -size))
-            sequence = len(used)
+            free, sequence = min((size for size in sizes if size >= length), key=cost), len(used)
             used.append(0)
         places[i] = (sequence, used[sequence])
         used[sequence] += length
-        left -= length
         if free > length:
             insort(room, (free - length, sequence))
+            open_room += free - length
     final = [sizes[bisect_left(sizes, total)] for total in used]
     return [(sequence, position, final[sequence]) for sequence, position in places]
 
 
-def _waste(room: int, shortest: int, to_come: int) -> int:
-    """Tokens of a new sequence's room that will surely stay empty."""
-    return room if room < shortest else max(0, room - to_come)
-
-
 def pack(pieces: DataFrame, capacities: Sequence[int] = CAPACITIES, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Place every document of ``pieces`` (doc_id, n_tokens) in sequences.
 

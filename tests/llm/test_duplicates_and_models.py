@@ -1,6 +1,7 @@
 """Fingerprints, near duplicates, models, packing and archives on small made-up texts."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -89,6 +90,21 @@ def test_packing_places_every_token_once(spark):
     assert placed.agg(F.sum("length")).first()[0] == sum(n or 0 for _, n in rows)
 
 
+def test_packing_chooses_among_lengths():
+    rng = random.Random(4)
+    lengths = [min(4096, int(rng.lognormvariate(6, 1))) + 1 for _ in range(5000)]
+    lengths = [min(n, 4096) for n in lengths]
+
+    def outcome(capacities):
+        sequences = {s: size for s, _, size in best_fit(lengths, capacities)}
+        return Counter(sequences.values()), sum(sequences.values()) - sum(lengths), sum(size * size for size in sequences.values())
+
+    sizes, padding, attention = outcome((512, 1024, 2048, 4096))
+    single, single_padding, single_attention = outcome((4096,))
+    assert min(sizes[size] for size in (512, 1024, 2048, 4096)) > 50
+    assert padding <= single_padding and attention < 0.6 * single_attention
+
+
 @pytest.mark.parametrize("copies", [0, 30])
 def test_archives_round_trip(spark, copies):
     page = "<p>" + "é\0\r\n\r\n page " * 200
