@@ -52,6 +52,16 @@ def seeds(texts: HashedTexts, mask: str) -> tuple[np.ndarray, np.ndarray]:
     return mix(total[inside]), inside
 
 
+def whole_masks(words: int) -> list[str]:
+    """Masks for all words of an item too short for the others.
+
+    A fifth of the words may be replaced. Each mask keeps one of so many groups
+    of positions that the replaced words leave one group whole.
+    """
+    groups = words - int(np.ceil(0.8 * words)) + 1
+    return ["".join("1" if i % groups == group else "0" for i in range(words)) for group in range(groups)]
+
+
 class Benchmark:
     """Seeds and words of benchmark items, ready to be looked up."""
 
@@ -62,14 +72,13 @@ class Benchmark:
         self.ends = np.append(0, np.cumsum([len(words) for _, words in kept])).astype(np.int64)
         self.words = np.concatenate([words for _, words in kept]) if kept else np.empty(0, np.uint64)
         lengths = np.diff(self.ends)
-        # Items too short for the masks are sought as they are, word for word.
         short = sorted({int(n) for n in lengths if n < len(MASKS[0])})
-        self.masks = (*MASKS, *("1" * n for n in short))
+        self.masks = (*MASKS, *(mask for n in short for mask in whole_masks(n)))
         self.tables = []
         everything = HashedTexts(self.words, self.ends, self.words)
         for mask in self.masks:
             values, places = seeds(everything, mask)
-            if "0" not in mask:
+            if len(mask) < len(MASKS[0]):
                 whole = np.isin(places, self.ends[:-1][lengths == len(mask)])
                 values, places = values[whole], places[whole]
             order = np.argsort(values, kind="stable")
@@ -96,8 +105,10 @@ class Benchmark:
             gains = np.append(0, np.cumsum(np.where(equal, 1, -DIFFERENCE)))
             last = int(np.argmax(gains - np.minimum.accumulate(gains)))
             first = int(np.argmin(gains[: last + 1]))
-            same = int(equal[first:last].sum())
             size = self.ends[item + 1] - self.ends[item]
+            if size < len(MASKS[0]):
+                first, last = 0, end - start  # a short item counts as a whole
+            same = int(equal[first:last].sum())
             if same >= min(LEAST_EQUAL, np.ceil(0.8 * size)):
                 yield text, item, int(start + shift + first - texts.ends[text]), int(start + first - self.ends[item]), last - first, same
 
