@@ -207,13 +207,13 @@ def _component_links(pairs: DataFrame, members: DataFrame, sets: DataFrame, perc
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
     staying = held.join(hosts, F.col("component") == F.col("host")).select(
-        "host", block(F.col("rows")).alias("row"), every("columns").alias("column"), F.lit(None).cast("long").alias("guest"), "shingles")
+        "host", block(F.col("rows")).alias("row"), every("columns").alias("column"), F.lit(True).alias("stays"), F.col("host").alias("guest"), "shingles")
     coming = held.join(moves.join(hosts, "host"), F.col("component") == F.col("guest")).select(
-        "host", every("rows").alias("row"), block(F.col("columns")).alias("column"), "guest", "shingles")
+        "host", every("rows").alias("row"), block(F.col("columns")).alias("column"), F.lit(False).alias("stays"), "guest", "shingles")
 
     def confirm(batches):
         for group in groups_of(batches, ["host", "row", "column"]):
-            stays = group["guest"].isna().to_numpy()
+            stays = group["stays"].to_numpy(bool)
             if stays.all() or not stays.any():
                 continue
             owned = [np.frombuffer(s, np.uint64) for s in group["shingles"][stays]]

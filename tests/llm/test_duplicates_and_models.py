@@ -32,7 +32,8 @@ def test_components_of_chains_and_stars(spark):
     assert out == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 120)}}
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("first_id", [0, 2**60 + 1])
+def test_near_duplicates_equal_brute_force(spark, first_id):
     rng = random.Random(5)
     base = [[rng.choice(WORDS) for _ in range(120)] for _ in range(4)]
     texts = [" ".join(w if rng.random() > rate else rng.choice(WORDS) for w in rng.choice(base)) for rate in (0.0, 0.01, 0.03, 0.06, 0.1) for _ in range(24)]
@@ -40,8 +41,8 @@ def test_near_duplicates_equal_brute_force(spark):
     sets = [{tuple(w[i : i + 2]) for i in range(max(1, len(w) - 1))} if (w := (t or "").lower().split()) else set() for t in texts]
     links = [(a, b) for a in range(len(sets)) for b in range(a) if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     expected = roots(range(len(texts)), links)
-    out = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in out} == {i: (len(s), expected[i]) for i, s in enumerate(sets)}
+    out = near_duplicates(spark.createDataFrame(list(enumerate(texts, first_id)), "doc_id long, text string"), 2).collect()
+    assert {r.doc_id - first_id: (r.n_shingles, r.component_id - first_id) for r in out} == {i: (len(s), expected[i]) for i, s in enumerate(sets)}
     assert len(set(expected.values())) > 20 and near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
