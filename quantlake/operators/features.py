@@ -9,10 +9,10 @@ time chunks of each series with halo rows, so no series is one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quantlake.functions import finite_or_null
+from quantlake.functions import finite_or_null, simple_return
 from quantlake.operators.halo import HALO, chunk_window, with_halo
 from quantlake.operators.windows import full_frame, guarded, lag_return, lead_return, series_window, trailing, up_label
 from quantlake.schemas import FEATURE_COLUMNS, WIDE_FEATURE_COLUMNS
@@ -118,3 +118,22 @@ def _wide_columns(bars: DataFrame, window: WindowSpec | None) -> DataFrame:
         .withColumn("sma_12", full_frame(F.avg, "close_price", w, 12))
         .withColumn("target_up", up_label("_next_return"))
     )
+
+
+def time_window_features(bars: DataFrame, minutes: int = 30) -> DataFrame:
+    """Features over the last ``minutes`` of time instead of a number of bars, so quiet hours do not stretch them.
+
+    * ``past_return``: close over the newest close at least ``minutes`` and at most twice as old, minus one;
+    * ``mean_close``, ``volume`` and ``n_bars`` of the bars that start within the last ``minutes``;
+    * ``volatility``: standard deviation of their one-bar returns, null with fewer than two.
+    """
+    seconds = 60 * minutes
+    by_time = Window.partitionBy("symbol").orderBy(F.unix_seconds("bar_start_time"))
+    recent, past = by_time.rangeBetween(1 - seconds, 0), by_time.rangeBetween(-2 * seconds, -seconds)
+    return with_bar_returns(bars).select(
+        "symbol", "bar_start_time",
+        simple_return(F.col("close_price"), F.last("close_price").over(past)).alias("past_return"),
+        F.avg("close_price").over(recent).alias("mean_close"), F.sum("volume").over(recent).alias("volume"),
+        F.count(F.lit(1)).over(recent).alias("n_bars"),
+        F.stddev_samp("return_1").over(recent).alias("volatility"),
+    )

@@ -14,7 +14,7 @@ from quantlake.operators import signals, watchlist
 from quantlake.operators.bars import ohlcv_bars
 from quantlake.operators.normalize import valid_trades
 from quantlake.operators.suspects import without_suspect_prices
-from quantlake.plans import jobs, raw_zone
+from quantlake.plans import jobs, raw_zone, stored_bars
 from quantlake.sources import catalog, tables
 from quantlake.sources.lake import Lake, new_run_lake, read_partitioned, write_partitioned
 
@@ -35,6 +35,13 @@ def build_ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_features(spark, lake)
 
 
+def build_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of every stored bar with the time it was valid, and read the history back."""
+    lake = new_run_lake(spark, "history")
+    stored_bars.extend_bar_history(spark, tables.read_bar_snapshots(spark, data_dir), lake)
+    return stored_bars.read_bar_history(spark, lake)
+
+
 def refreshed_lake(spark: SparkSession, data_dir: str, name: str = "lake") -> Lake:
     """A lake with landed trades, bars and features built from a data folder."""
     lake = new_run_lake(spark, name)

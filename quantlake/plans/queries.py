@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.operators import features as feat
+from quantlake.operators import activity, bar_history, correlations, features as feat
 from quantlake.operators import quality, reports, sketches, snapshots, watchlist
 from quantlake.operators.bars import ohlcv_bars
 from quantlake.operators.normalize import normalized_trades, quarantined_ticks, valid_trades
 from quantlake.operators.pricepath import floored_price_path as _floored_price_path
 from quantlake.operators.reconcile import reconcile_bars
-from quantlake.operators.suspects import FACTOR, suspect_prices as _suspect_prices
+from quantlake.operators.suspects import FACTOR, suspect_prices as _suspect_prices, without_suspect_prices
 from quantlake.sources import tables
 from quantlake.sources.lake import scratch_root
 
@@ -150,6 +150,29 @@ def most_traded_symbol(spark: SparkSession, data_dir: str) -> str | None:
     return top["symbol"] if top is not None else None
 
 
+def order_flow_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bought against sold volume in every 5-minute bar."""
+    return activity.order_flow_bars(valid_trades(tables.read_ticks(spark, data_dir), keep_raw_columns=True))
+
+
+def volume_surges(spark: SparkSession, data_dir: str, factor: float = 3.0, min_days: int = 5, gap: str = "15 minutes") -> DataFrame:
+    """Spells of trading far above a symbol's usual volume for the time of day."""
+    return activity.volume_surges(bars_from_ticks(spark, data_dir), factor, min_days, gap)
+
+
+def trading_bursts(spark: SparkSession, data_dir: str, gap: str = "30 seconds", min_trades: int = 10) -> DataFrame:
+    """Series of a symbol's trades in quick succession, with their volume and price range."""
+    return activity.trading_bursts(valid_trades(tables.read_ticks(spark, data_dir)), gap, min_trades)
+
+
+def return_correlations(spark: SparkSession, data_dir: str, min_days: int = 10) -> DataFrame:
+    """Correlation of daily returns for every pair of symbols, at prices without suspect trades."""
+    trades = without_suspect_prices(valid_trades(tables.read_ticks(spark, data_dir)))
+    scratch_root(spark)
+    returns = correlations.weekday_returns(ohlcv_bars(trades)).checkpoint(eager=True)
+    return correlations.return_correlations(returns, min_days)
+
+
 def symbol_drilldown(
     spark: SparkSession,
     data_dir: str,
@@ -206,6 +229,11 @@ def next_bar_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def time_window_features(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
+    """Return, average, volume and volatility over the last minutes of time before every bar."""
+    return feat.time_window_features(bars_from_ticks(spark, data_dir), minutes)
+
+
 def ml_features_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-column feature table from bars over all raw ticks (not written)."""
     return features_from_ticks(spark, data_dir)
@@ -335,6 +363,12 @@ def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_revisions(tables.read_bar_snapshots(spark, data_dir))
 
 
+def late_trades_vs_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades that arrived after their bar had been stored, beside the bar that reports showed then."""
+    trades = valid_trades(tables.read_ticks(spark, data_dir))
+    return bar_history.stored_bars_at_arrival(trades, tables.read_bar_snapshots(spark, data_dir))
+
+
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot file: rows, symbols, covered days and rows unchanged since the previous copy."""
     return snapshots.snapshot_inventory(tables.read_bar_snapshots(spark, data_dir))

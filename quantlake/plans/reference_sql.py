@@ -16,7 +16,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 # Shared building blocks that are not queries of their own.
 _BUILDING_BLOCKS = {
     "valid_ticks", "bar_features", "current_config", "snapshots_utc",
-    "latest_snapshot_bars", "snapshot_features", "bars_5m", "ml_features", "clean_bars",
+    "latest_snapshot_bars", "snapshot_features", "bars_5m", "ml_features", "clean_bars", "daily_returns",
 }
 
 

@@ -50,6 +50,14 @@ BARS = T.StructType([
 
 BAR_SNAPSHOTS = T.StructType([T.StructField("snapshot_file", T.StringType())] + list(BARS.fields))
 
+# Every version of every stored bar (partitioned by day).
+BAR_HISTORY = T.StructType([
+    *[BARS[c] for c in BAR_COLUMNS[:3]],
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType()),
+    *[BARS[c] for c in BAR_COLUMNS[3:]],
+])
+
 FEATURE_COLUMNS = [
     "symbol", "bar_start_time", "day", "close_price", "volume", "num_trades",
     "return_1", "rolling_vol_5", "rolling_vol_20", "rolling_volume_5", "ma_5", "ma_20",

@@ -63,6 +63,10 @@ class Lake:
     def positions(self) -> str:
         return self._join("curated", "positions")
 
+    @property
+    def bar_history(self) -> str:
+        return self._join("curated", "bar_history")
+
     @property
     def watchlist(self) -> str:
         return self._join("config", "watchlist")

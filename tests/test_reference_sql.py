@@ -55,6 +55,13 @@ CASES = {
     queries.untracked_symbol_report: "untracked_symbol_report",
     queries.floored_price_path: "floored_price_path",
     queries.suspect_prices: "suspect_prices",
+    queries.order_flow_bars: "order_flow_bars",
+    queries.volume_surges: "volume_surges",
+    queries.trading_bursts: "trading_bursts",
+    queries.return_correlations: "return_correlations",
+    queries.time_window_features: "time_window_features",
+    queries.late_trades_vs_stored_bars: "late_trades_vs_stored_bars",
+    lake_queries.build_bar_history: "build_bar_history",
     lake_queries.land_stamped_batch: "land_stamped_batch",
     lake_queries.backfill_added_symbols: "backfill_added_symbols",
     lake_queries.build_trade_signals: "build_trade_signals",
