@@ -7,38 +7,38 @@ masks that keep its position, so several masks together find passages that a
 run of consecutive equal words would miss. Around each candidate the two texts
 are compared word by word, and overlaps that are long and alike enough count.
 
-The benchmark is the query set. It is sent to the tasks in blocks of bounded
-size, and every block meets all training texts, which are not shuffled.
+The hashes of both tables meet in a join. A bitmap of fixed size tells the
+tasks which hashes the benchmark may hold, so that few of the training texts'
+hashes leave the task that computed them, and the texts are never shuffled
+unless the candidates outgrow a broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quantlake.llm.tables import materialised, read_table, utf8
 from quantlake.llm.text import MULTIPLIER, HashedTexts, hashed_texts, mix
-from quantlake.operators.joins import anti_join_small
+from quantlake.operators.joins import anti_join_small, broadcast_if_small
 
 #: Kept (1) and ignored (0) word positions.
 MASKS = ("111010010111", "110110100111", "111011100101")
 #: Equal words that make an overlap; of an item with fewer than 17 words, four fifths.
 LEAST_EQUAL = 13
-#: Items with fewer words prove nothing and are not searched for.
-SHORTEST_ITEM = 8
-#: Words that one block of the benchmark holds, about; a block takes some 40 bytes a word in every task.
-BLOCK_WORDS = 500_000
+#: Items with fewer words count only where they stand word for word.
+SHORTEST_TOLERANT = 8
+#: Equal words from which an overlap is a reason to remove a document; fewer stand in many clean texts.
+LEAST_EVIDENCE = 8
 #: What a differing word costs in an overlap, where an equal one gains 1.
 DIFFERENCE = 3
 
-_FILTER_BITS = 20
+_BITMAP_BITS = 26  # 8 MB in every task
 
 
 def seeds(texts: HashedTexts, mask: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the kept words at every position where the mask fits into one text, and the positions."""
+    """Hash of the mask and its kept words at every position where it fits into one text, and the positions."""
     runs = len(texts.hashes) - len(mask) + 1
     if runs <= 0:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -49,7 +49,7 @@ def seeds(texts: HashedTexts, mask: str) -> tuple[np.ndarray, np.ndarray]:
             total += texts.hashes[place : place + runs]
     rows = texts.rows
     inside = np.flatnonzero(rows[:runs] == rows[len(mask) - 1 :])
-    return mix(total[inside]), inside
+    return mix(total[inside] + np.uint64(int("1" + mask, 2))), inside
 
 
 def whole_masks(words: int) -> list[str]:
@@ -58,59 +58,93 @@ def whole_masks(words: int) -> list[str]:
     A fifth of the words may be replaced. Each mask keeps one of so many groups
     of positions that the replaced words leave one group whole.
     """
-    groups = words - int(np.ceil(0.8 * words)) + 1
+    groups = words - least_equal(words) + 1
     return ["".join("1" if i % groups == group else "0" for i in range(words)) for group in range(groups)]
 
 
-class Benchmark:
-    """Seeds and words of benchmark items, ready to be looked up."""
-
-    def __init__(self, ids: list, texts: list[bytes]):
-        parts = [(i, words) for part in hashed_texts(texts) for i, words in enumerate(part)]
-        kept = [(key, words) for key, (_, words) in zip(ids, parts, strict=True) if len(words) >= SHORTEST_ITEM]
-        self.ids = [key for key, _ in kept]
-        self.ends = np.append(0, np.cumsum([len(words) for _, words in kept])).astype(np.int64)
-        self.words = np.concatenate([words for _, words in kept]) if kept else np.empty(0, np.uint64)
-        lengths = np.diff(self.ends)
-        short = sorted({int(n) for n in lengths if n < len(MASKS[0])})
-        self.masks = (*MASKS, *(mask for n in short for mask in whole_masks(n)))
-        self.tables = []
-        everything = HashedTexts(self.words, self.ends, self.words)
-        for mask in self.masks:
-            values, places = seeds(everything, mask)
-            if len(mask) < len(MASKS[0]):
-                whole = np.isin(places, self.ends[:-1][lengths == len(mask)])
-                values, places = values[whole], places[whole]
-            order = np.argsort(values, kind="stable")
-            likely = np.zeros(2**_FILTER_BITS, bool)
-            likely[values >> np.uint64(64 - _FILTER_BITS)] = True
-            self.tables.append((likely, values[order], places[order]))
-
-    def overlaps(self, texts: HashedTexts) -> Iterator[tuple[int, int, int, int, int, int]]:
-        """(text, item, first word in the text, first word in the item, words, equal words) of every overlap."""
-        diagonals = set()
-        for mask, (likely, values, places) in zip(self.masks, self.tables):
-            found, at = seeds(texts, mask)
-            maybe = np.flatnonzero(likely[found >> np.uint64(64 - _FILTER_BITS)])
-            low = np.searchsorted(values, found[maybe], "left")
-            high = np.searchsorted(values, found[maybe], "right")
-            for position, a, b in zip(at[maybe], low, high):
-                for place in places[a:b]:
-                    item = int(np.searchsorted(self.ends, place, "right")) - 1
-                    diagonals.add((int(position - place), item, int(np.searchsorted(texts.ends, position, "right")) - 1))
-        for shift, item, text in sorted(diagonals):
-            start = max(self.ends[item], texts.ends[text] - shift)
-            end = min(self.ends[item + 1], texts.ends[text + 1] - shift)
-            equal = texts.hashes[start + shift : end + shift] == self.words[start:end]
+def least_equal(words: int) -> int:
+    """Equal words that an overlap with an item of ``words`` words needs."""
+    return words if words < SHORTEST_TOLERANT else min(LEAST_EQUAL, int(np.ceil(0.8 * words)))
+
+
+def masks_for(words: int) -> list[str]:
+    """The masks that find an item of ``words`` words."""
+    return list(MASKS) if words >= len(MASKS[0]) else whole_masks(words)
+
+
+def _item_seeds(batches):
+    """Rows of (seed, item_key, item_word, n_words) for benchmark items (item_key, text)."""
+    for batch in batches:
+        keys, found = iter(batch["item_key"]), []
+        for part in hashed_texts(batch["text"]):
+            for words in part:
+                key, one = next(keys), HashedTexts(words, np.array([0, len(words)]), words)
+                for mask in masks_for(len(words)) if len(words) else ():
+                    values, places = seeds(one, mask)
+                    found.append(pd.DataFrame({"seed": values.view(np.int64), "item_key": key, "item_word": places, "n_words": len(words)}))
+        if found:
+            yield pd.concat(found)
+
+
+def _likely_seeds(masks: list[str], bitmap):
+    """Rows of (seed, text_key, text_word) for those seeds of texts (text_key, text) that the bitmap holds."""
+
+    def search(batches):
+        for batch in batches:
+            keys, first = batch["text_key"].to_numpy(), 0
+            for part in hashed_texts(batch["text"]):
+                rows = part.rows
+                for mask in masks:
+                    values, places = seeds(part, mask)
+                    bits = values >> np.uint64(64 - _BITMAP_BITS)
+                    likely = np.flatnonzero(bitmap.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
+                    places = places[likely]
+                    text = rows[places]
+                    yield pd.DataFrame({"seed": values[likely].view(np.int64), "text_key": keys[first + text], "text_word": places - part.ends[text]})
+                first += len(part)
+
+    return search
+
+
+def _bitmap(found: DataFrame) -> np.ndarray:
+    """Bitmap of the first bits of all seeds; its size does not depend on their number."""
+    bit = F.shiftrightunsigned("seed", 64 - _BITMAP_BITS) + 1  # Spark's bitmaps count from 1
+    slices = found.groupBy(F.bitmap_bucket_number(bit).alias("slice")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    whole = np.zeros(2**_BITMAP_BITS // 8, np.uint8)
+    for row in slices.toLocalIterator():
+        part = np.frombuffer(row["bits"], np.uint8)
+        whole[(row["slice"] - 1) * len(part) :][: len(part)] = part
+    return whole
+
+
+def _passages(batches):
+    """Word hashes of the texts where an item may stand, for rows of (doc_id, text, places)."""
+    for batch in batches:
+        rows, texts = [], (words for part in hashed_texts(batch["text"]) for words in part)
+        for doc_id, places, words in zip(batch["doc_id"], batch["places"], texts):
+            for place in places:
+                start, end = max(place["shift"], 0), min(place["shift"] + place["n_words"], len(words))
+                rows.append((doc_id, place["item_key"], place["shift"], words[start:end].tobytes()))
+        yield pd.DataFrame(rows, columns=["doc_id", "item_key", "shift", "passage"])
+
+
+def _compared(batches):
+    """The best overlap of each passage with its item, where it is long and alike enough."""
+    for batch in batches:
+        rows, items = [], (words for part in hashed_texts(batch["text"]) for words in part)
+        for doc_id, item_id, shift, passage, item in zip(batch["doc_id"], batch["item_id"], batch["shift"], batch["passage"], items):
+            skipped = max(-shift, 0)  # words of the item before the text begins
+            words = np.frombuffer(passage, np.uint64)
+            equal = words == item[skipped : skipped + len(words)] if len(item) >= skipped + len(words) else np.zeros(0, bool)
             gains = np.append(0, np.cumsum(np.where(equal, 1, -DIFFERENCE)))
             last = int(np.argmax(gains - np.minimum.accumulate(gains)))
             first = int(np.argmin(gains[: last + 1]))
-            size = self.ends[item + 1] - self.ends[item]
-            if size < len(MASKS[0]):
-                first, last = 0, end - start  # a short item counts as a whole
+            if len(item) < len(MASKS[0]):
+                first, last = 0, len(equal)  # a short item counts as a whole
             same = int(equal[first:last].sum())
-            if same >= min(LEAST_EQUAL, np.ceil(0.8 * size)):
-                yield text, item, int(start + shift + first - texts.ends[text]), int(start + first - self.ends[item]), last - first, same
+            if same and same >= least_equal(len(item)):
+                rows.append((doc_id, item_id, max(shift, 0) + first, skipped + first, last - first, same))
+        yield pd.DataFrame(rows, columns=["doc_id", "item_id", "doc_word", "item_word", "n_words", "n_equal"])
 
 
 def _folded(text: str) -> Column:
@@ -118,7 +152,7 @@ def _folded(text: str) -> Column:
     return utf8(F.translate(F.replace(F.lower(text), F.lit("ß"), F.lit("ss")), "ς", "σ"))
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages of ``benchmark`` (item_id, text) that stand in ``docs`` (doc_id, text).
 
     One row per document, item and place: doc_id, item_id, the first word of
@@ -127,35 +161,34 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, block_words: int =
     empty texts overlap with nothing; repeated rows are reported each time.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", _folded("text").alias("text"))
-    total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // 5
-    blocks = total // block_words + 1
-    texts = docs.select("doc_id", _folded("text").alias("text"))
-    ids = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}"
-    schema = f"{ids}, doc_word long, item_word long, n_words long, n_equal long"
-    found = spark.createDataFrame([], schema)
-    for block in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block).collect()
-        sought = Benchmark([row["item_id"] for row in rows], [bytes(row["text"]) for row in rows])
-        found = found.unionByName(texts.mapInPandas(_search(sought), schema)) if sought.ids else found
-    return found
-
-
-def _search(sought: Benchmark):
-    def search(batches):
-        for batch in batches:
-            rows, first = [], 0
-            for part in hashed_texts(batch["text"]):
-                rows += [(batch["doc_id"].iat[first + text], sought.ids[item], *where) for text, item, *where in sought.overlaps(part)]
-                first += len(part)
-            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "doc_word", "item_word", "n_words", "n_equal"])
-
-    return search
-
-
-def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a passage of the benchmark; rows without an id stay."""
-    leaks = materialised(benchmark_overlaps(docs, benchmark).select("doc_id"))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).where("text <> ''")
+    items = benchmark.select("item_id", _folded("text").alias("text")).withColumn("item_key", F.xxhash64("text"))
+    sought = materialised(items.select("item_key", "text").distinct().mapInPandas(_item_seeds, "seed long, item_key long, item_word long, n_words long"))
+    lengths = [row[0] for row in sought.select(F.least("n_words", F.lit(len(MASKS[0])))).distinct().collect()]
+    masks = sorted({mask for length in lengths for mask in masks_for(length)})
+    likely = _likely_seeds(masks, spark.sparkContext.broadcast(_bitmap(sought)))
+    found = texts.select("text_key", _folded("text").alias("text")).mapInPandas(likely, "seed long, text_key long, text_word long")
+    hits = found.join(broadcast_if_small(sought), "seed").select(
+        "text_key", "item_key", (F.col("text_word") - F.col("item_word")).alias("shift"), "n_words").distinct()
+    places = materialised(hits.groupBy("text_key").agg(F.collect_list(F.struct("item_key", "shift", "n_words")).alias("places")))
+
+    # Ids pass through pandas as text, which keeps large numbers exact beside missing ones.
+    suspects = texts.join(broadcast_if_small(places, 100_000), "text_key").select(
+        F.col("doc_id").cast("string"), _folded("text").alias("text"), "places")
+    passages = suspects.mapInPandas(_passages, "doc_id string, item_key long, shift long, passage binary")
+    named = items.withColumn("item_id", F.col("item_id").cast("string"))
+    overlaps = passages.join(broadcast_if_small(named, 100_000), "item_key").mapInPandas(
+        _compared, "doc_id string, item_id string, doc_word long, item_word long, n_words long, n_equal long")
+    return overlaps.withColumns({
+        "doc_id": F.col("doc_id").cast(docs.schema["doc_id"].dataType), "item_id": F.col("item_id").cast(benchmark.schema["item_id"].dataType)})
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, least_evidence: int = LEAST_EVIDENCE) -> DataFrame:
+    """``docs`` without the documents that share ``least_evidence`` words or more with a passage of the benchmark.
+
+    Rows without an id stay.
+    """
+    leaks = materialised(benchmark_overlaps(docs, benchmark).where(F.col("n_equal") >= least_evidence).select("doc_id"))
     return anti_join_small(docs, leaks, "doc_id").select(*docs.columns)
 
 
