@@ -36,6 +36,7 @@ from quantlake.sources.lake import (
     table_exists,
     write_partitioned,
 )
+from quantlake.sources.withdrawn import without_withdrawn
 
 log = logging.getLogger(__name__)
 
@@ -119,8 +120,10 @@ def land_tracked(trades: DataFrame, lake: Lake) -> tuple[int, int]:
     """Add trades to the raw zone, those of each batch file and symbol once; returns their rows and symbols.
 
     Landing a batch again after the watchlist has changed therefore adds what
-    new symbols lack and leaves the history of removed ones alone.
+    new symbols lack and leaves the history of removed ones alone. Withdrawn
+    batches are left out.
     """
+    trades = without_withdrawn(trades, lake)
     counts = row_counts(trades, "day", "batch_file", "symbol")
     land_batches(trades, counts, lake.raw_trades, "day", ("batch_file", "symbol"), sort_by=RAW_ORDER)
     return tuple(counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_distinct("symbol")).first())
@@ -189,20 +192,22 @@ def build_bars(
     state per batch file is written too and the bars are derived from it, which
     later lets :func:`apply_tick_batches` refresh single days. Without it, an
     older state is emptied, so that no later run merges new batches into it.
+    Batches withdrawn from the lake are left out.
     """
     require_rows(ticks, "raw trade batches")
+    ticks = without_withdrawn(ticks, lake)
     _record_applied(spark, lake, spark.createDataFrame([], APPLIED), "overwrite")
     if keep_state:
-        state_path = _bar_state_path(lake)
+        state_path = bar_state_path(lake)
         write_partitioned(bar_state_by_batch(valid_trades(ticks), interval), state_path, ("day",),
                           sort_by=("symbol", "bar_start_time"), cluster=True)
         stored = spark.read.parquet(state_path).withColumn("day", F.col("day").cast("date"))
         bars = bars_from_state(merge_bar_state(stored.drop("batch_file")))
     else:
         bars = ohlcv_bars(valid_trades(ticks), interval)
-        if table_exists(spark, _bar_state_path(lake)):
-            empty = spark.createDataFrame([], spark.read.parquet(_bar_state_path(lake)).schema)
-            empty.write.mode("overwrite").parquet(_bar_state_path(lake))
+        if table_exists(spark, bar_state_path(lake)):
+            empty = spark.createDataFrame([], spark.read.parquet(bar_state_path(lake)).schema)
+            empty.write.mode("overwrite").parquet(bar_state_path(lake))
     write_partitioned(bars, lake.bars, ("day",), sort_by=("symbol", "bar_start_time"), cluster=True)
     n_bars, n_symbols = _summary(read_bars(spark, lake))
     return RunReport("build_bars", ticks.count(), n_bars, n_symbols).log()
@@ -213,10 +218,15 @@ def read_bars(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_partitioned(spark, lake.bars, schemas.BARS)
 
 
-def _bar_state_path(lake: Lake) -> str:
+def bar_state_path(lake: Lake) -> str:
     return lake.path("curated", "bar_state")
 
 
+def has_bar_state(spark: SparkSession, lake: Lake) -> bool:
+    """True when the lake holds the state from which single bar days can be derived again."""
+    return table_exists(spark, bar_state_path(lake)) and not spark.read.parquet(bar_state_path(lake)).isEmpty()
+
+
 def apply_tick_batches(spark: SparkSession, ticks: DataFrame, lake: Lake, interval: str = "5 minutes") -> list:
     """Merge raw tick batches into the bar state and rewrite only the bar days they touch.
 
@@ -231,12 +241,12 @@ def apply_tick_batches(spark: SparkSession, ticks: DataFrame, lake: Lake, interv
 
 def _apply_tick_batches(spark: SparkSession, ticks: DataFrame, lake: Lake, interval: str):
     """Touched days and the keys of the bars the incoming batches contribute to."""
-    state_path = _bar_state_path(lake)
+    state_path = bar_state_path(lake)
     finish_pending_write(spark, state_path, ("day",), ("symbol", "bar_start_time"))
     finish_pending_write(spark, lake.bars, ("day",), ("symbol", "bar_start_time"))
-    stateless = not table_exists(spark, state_path) or spark.read.parquet(state_path).isEmpty()
-    if stateless and table_exists(spark, lake.bars) and not read_bars(spark, lake).isEmpty():
+    if not has_bar_state(spark, lake) and table_exists(spark, lake.bars) and not read_bars(spark, lake).isEmpty():
         raise RuntimeError("the bars table has no bar state; rebuild it with build_bars(..., keep_state=True)")
+    ticks = without_withdrawn(ticks, lake)
     new_state = bar_state_by_batch(valid_trades(ticks), interval)
     days = [r["day"] for r in new_state.select("day").distinct().collect()]
     if not days:

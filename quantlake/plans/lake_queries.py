@@ -7,6 +7,8 @@ returned DataFrame is exactly what a reader of the lake sees.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quantlake import schemas
@@ -14,7 +16,7 @@ from quantlake.operators import signals, watchlist
 from quantlake.operators.bars import ohlcv_bars
 from quantlake.operators.normalize import valid_trades
 from quantlake.operators.suspects import without_suspect_prices
-from quantlake.plans import jobs, raw_zone, stored_bars
+from quantlake.plans import jobs, raw_zone, stored_bars, withdrawals
 from quantlake.sources import catalog, tables
 from quantlake.sources.lake import Lake, new_run_lake, read_partitioned, write_partitioned
 
@@ -122,6 +124,15 @@ def backfill_added_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_landed_trades(spark, lake)
 
 
+def withdraw_trade_batches(
+    spark: SparkSession, data_dir: str, first: str = "2024-02-10T00:00:00Z", last: str = "2024-02-12T23:59:59Z",
+) -> DataFrame:
+    """Build a lake, withdraw the batches stamped from ``first`` to ``last``, and return its features table."""
+    lake = refreshed_lake(spark, data_dir, "withdrawal")
+    withdrawals.withdraw_batches(spark, lake, dt.datetime.fromisoformat(first), dt.datetime.fromisoformat(last))
+    return jobs.read_features(spark, lake)
+
+
 def build_trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the signals of crossing averages over bars from all raw ticks, and read them back."""
     lake = new_run_lake(spark, "signals")

@@ -12,6 +12,7 @@ from quantlake.operators.numbering import with_row_numbers
 from quantlake.plans.jobs import RAW_ORDER, RunReport, land_batches, land_tracked, read_landed_trades, require_rows, row_counts
 from quantlake.sources.lake import Lake, finish_pending_write, replace_partitions, table_exists
 from quantlake.sources.raw_batches import stamp_batch
+from quantlake.sources.withdrawn import without_withdrawn
 
 #: Size that files of the raw zone should have, in bytes.
 FILE_BYTES = 128 << 20
@@ -30,7 +31,8 @@ def land_stamped_batch(spark: SparkSession, feed: DataFrame, config: DataFrame,
     Rows are numbered from 0 in the order of the feed's batch files and rows, so
     opening and closing prices come out as if the feed had been landed itself.
     A run whose batch is finished lands nothing again; one that was stopped is
-    completed by running it again with the same feed. An empty watchlist is an error.
+    completed by running it again with the same feed. A withdrawn batch is not landed
+    again. An empty watchlist is an error.
     """
     tracked = watchlist.require_nonempty(watchlist.tracked_symbols(config))
     require_rows(feed, "raw ticks")
@@ -39,7 +41,7 @@ def land_stamped_batch(spark: SparkSession, feed: DataFrame, config: DataFrame,
         return RunReport("land_stamped_batch", feed.count(), 0, 0).log()
     trades = watchlist.keep_tracked(valid_trades(feed, keep_raw_columns=True), tracked)
     batch = with_row_numbers(trades, ["batch_file", "row_index"]).withColumn("batch_file", F.lit(name))
-    batch = batch.select(*schemas.TRADES.fieldNames())
+    batch = without_withdrawn(batch.select(*schemas.TRADES.fieldNames()), lake)
     counts = row_counts(batch, "day", "batch_file", "symbol")
     land_batches(batch, counts, lake.raw_trades, "day", sort_by=RAW_ORDER)
     spark.createDataFrame([(name,)], _RUNS).coalesce(1).write.mode("append").parquet(lake.path("raw", "finished_runs"))

@@ -2,7 +2,8 @@
 
 Each query's SQL lives in ``sql/<name>.sql`` beside this module. A file may
 start with ``-- needs: a b c``, naming other files it uses as common table
-expressions; :func:`reference_sql` inlines them in that order. The SQL states
+expressions; :func:`reference_sql` inlines them in that order. ``a=b`` gives the
+file ``b`` the name ``a``, which may be that of an input table. The SQL states
 what a query returns in a second, independent form, and the tests compare
 the Spark result with it on small inputs.
 """
@@ -17,6 +18,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 _BUILDING_BLOCKS = {
     "valid_ticks", "bar_features", "current_config", "snapshots_utc",
     "latest_snapshot_bars", "snapshot_features", "bars_5m", "ml_features", "clean_bars", "daily_returns",
+    "standing_ticks",
 }
 
 
@@ -37,8 +39,9 @@ def reference_sql(name: str) -> str:
         return body
     ctes = []
     for dep in needs:
-        _, dep_body = _read(dep)
-        ctes.append(f"{dep} AS (\n{dep_body}\n)")
+        alias, _, file = dep.partition("=")
+        _, dep_body = _read(file or alias)
+        ctes.append(f"{alias} AS (\n{dep_body}\n)")
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 

@@ -64,6 +64,7 @@ CASES = {
     lake_queries.build_bar_history: "build_bar_history",
     lake_queries.land_stamped_batch: "land_stamped_batch",
     lake_queries.backfill_added_symbols: "backfill_added_symbols",
+    lake_queries.withdraw_trade_batches: "withdraw_trade_batches",
     lake_queries.build_trade_signals: "build_trade_signals",
     lake_queries.backtest_signals: "backtest_signals",
     lake_queries.build_bars_5m: "bars_5m",
