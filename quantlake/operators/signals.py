@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quantlake.functions import simple_return
@@ -13,6 +13,19 @@ from quantlake.operators.windows import series_window
 TOLERANCE = 1e-9
 
 
+def with_sides(bars: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add both averages and ``side``: ``buy`` with the shorter one above, ``sell`` with it below, else NULL."""
+    apart = F.col("ma_5") - F.col("ma_20")
+    side = F.when(F.abs(apart) > TOLERANCE * F.abs("ma_20"), F.when(apart > 0, "buy").otherwise("sell"))
+    return with_moving_averages(bars, window).withColumn("side", side)
+
+
+def side_changes(sided: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add ``side_before``, the last side taken before each bar; a bar on another side is a signal."""
+    before = F.last("side", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    return sided.withColumn("side_before", before)
+
+
 def trade_signals(bars: DataFrame) -> DataFrame:
     """A row for each bar at which a symbol's 5-bar average close crosses its 20-bar average.
 
@@ -21,12 +34,8 @@ def trade_signals(bars: DataFrame) -> DataFrame:
     keep the side before them, and the first side a symbol takes is no signal.
     """
     w = series_window()
-    apart = F.col("ma_5") - F.col("ma_20")
-    side = F.when(F.abs(apart) > TOLERANCE * F.abs("ma_20"), F.when(apart > 0, "buy").otherwise("sell"))
-    sided = with_moving_averages(bars).withColumn("_side", side)
-    before = F.last("_side", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    return sided.withColumn("_before", before).where("_side <> _before").select(
-        "symbol", "bar_start_time", "day", F.col("_side").alias("signal"), "close_price", "ma_5", "ma_20")
+    return side_changes(with_sides(bars, w), w).where("side <> side_before").select(
+        "symbol", "bar_start_time", "day", F.col("side").alias("signal"), "close_price", "ma_5", "ma_20")
 
 
 def positions(signals: DataFrame, bars: DataFrame) -> DataFrame:

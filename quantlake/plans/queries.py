@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake.operators import activity, bar_history, correlations, features as feat
-from quantlake.operators import quality, reports, sketches, snapshots, watchlist
+from quantlake.operators import quality, reports, signal_revisions as revisions, sketches, snapshots, watchlist
 from quantlake.operators.bars import ohlcv_bars
 from quantlake.operators.normalize import normalized_trades, quarantined_ticks, valid_trades
 from quantlake.operators.pricepath import floored_price_path as _floored_price_path
@@ -369,6 +369,11 @@ def late_trades_vs_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_history.stored_bars_at_arrival(trades, tables.read_bar_snapshots(spark, data_dir))
 
 
+def signal_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade signal a nightly run has shown, when it was first seen, and whether late trades left it standing."""
+    return revisions.signal_revisions(valid_trades(tables.read_ticks(spark, data_dir)))
+
+
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot file: rows, symbols, covered days and rows unchanged since the previous copy."""
     return snapshots.snapshot_inventory(tables.read_bar_snapshots(spark, data_dir))

@@ -61,6 +61,7 @@ CASES = {
     queries.return_correlations: "return_correlations",
     queries.time_window_features: "time_window_features",
     queries.late_trades_vs_stored_bars: "late_trades_vs_stored_bars",
+    queries.signal_revisions: "signal_revisions",
     lake_queries.build_bar_history: "build_bar_history",
     lake_queries.land_stamped_batch: "land_stamped_batch",
     lake_queries.backfill_added_symbols: "backfill_added_symbols",
