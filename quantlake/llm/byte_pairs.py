@@ -86,9 +86,11 @@ class Vocabulary:
 
     def encode_words(self, words: Sequence[bytes]) -> list[np.ndarray]:
         """Token ids of words that are merged each by itself."""
+        if not words:
+            return []
         sizes = np.array([len(word) + 1 for word in words])
         ends = np.cumsum(sizes)
-        token = np.full(ends[-1] if len(words) else 0, _END)
+        token = np.full(ends[-1], _END)
         inside = np.ones(len(token), bool)
         inside[ends - 1] = False
         token[inside] = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
@@ -122,7 +124,7 @@ class Vocabulary:
                 if at and token[before[at]] != _END:
                     add(token[before[at]], merged, before[at])
         left_over = np.array(token)
-        return [part[part >= 0] for part in np.split(left_over, ends[:-1])] if len(words) else []
+        return [part[part >= 0] for part in np.split(left_over, ends[:-1])]
 
 
 class Encoder:

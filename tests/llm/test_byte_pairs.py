@@ -45,6 +45,12 @@ def test_texts_equal_the_library_and_decode_to_themselves(spark, library):
     assert encoded_texts(docs.limit(0), PATH).count() == 0
 
 
+def test_texts_without_new_words(library):
+    encoder = Encoder(Vocabulary.load(PATH))
+    for texts in (["a b a"], ["b", " b a", ""], [""], []):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected(library, texts)
+
+
 def test_other_models_are_refused():
     with pytest.raises(ValueError):
         Vocabulary.load(PATH.with_name("word_bpe_49k.json"))
