@@ -13,29 +13,38 @@ from quantlake.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from quantlake.sources.lake import scratch_root
 
 
-def data_quality_report(ticks: DataFrame) -> DataFrame:
-    """Per raw batch file: rows, unusable times, empty symbols, missing prices and sizes,
-    and full repeats (rows beyond the first for one ``row_index``).
-
-    Rows are first reduced per ``(batch_file, row_index)`` (nearly unique, so no
-    hot key) and then per file, both with map-side partial aggregation.
-    """
+def counts_by_run(ticks: DataFrame) -> DataFrame:
+    """Row and fault counts per batch file and run of 64 row numbers; ``seen`` has a bit for each number that occurs."""
     bad_time = parse_iso_utc("event_time").isNull()
     bad_symbol = ~bad_time & normalize_symbol("symbol").isNull()
-    per_row = ticks.groupBy("batch_file", "row_index").agg(
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("row_index").bitwiseAND(F.lit(63)).cast("int"))
+    return ticks.groupBy("batch_file", F.shiftright("row_index", 6).alias("run")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(bad_time).alias("bt"),
         F.count_if(bad_symbol).alias("bs"),
         F.count_if(nan_to_null("price").isNull()).alias("np"),
         F.count_if(F.col("size").isNull()).alias("ns"),
+        F.bit_or(bit).alias("seen"),
     )
-    return per_row.groupBy("batch_file").agg(
+
+
+def data_quality_report(ticks: DataFrame) -> DataFrame:
+    """Per raw batch file: rows, unusable times, empty symbols, missing prices and sizes,
+    and full repeats (rows beyond the first for one ``row_index``).
+
+    Rows are first reduced per batch file and run of 64 row numbers, whose distinct
+    ones are kept as the bits of one number, and then per file. Both steps aggregate
+    before the shuffle, and memory holds one entry per run instead of one per row.
+    """
+    # Rows without a number count as repeats of one another.
+    distinct = F.coalesce(F.bit_count("seen"), F.lit(1))
+    return counts_by_run(ticks).groupBy("batch_file").agg(
         F.sum("n").alias("n_rows"),
         F.sum("bt").alias("n_bad_time"),
         F.sum("bs").alias("n_bad_symbol"),
         F.sum("np").alias("n_null_price"),
         F.sum("ns").alias("n_null_size"),
-        F.sum(F.col("n") - 1).alias("n_repeated"),
+        F.sum(F.col("n") - distinct).alias("n_repeated"),
     )
 
 
