@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,12 +81,15 @@ def compact_raw_zone(spark: SparkSession, lake: Lake, file_bytes: int = FILE_BYT
     crowded = {r.day: r.needed for r in per_day.where("files > greatest(needed, 1)").collect()}
     if not crowded:
         return []
-    needed = spark.createDataFrame([(day, max(n, 1)) for day, n in crowded.items()], "day date, _files long")
+    files = [max(n, 1) for n in crowded.values()]
+    firsts = accumulate(files, initial=0)
+    needed = spark.createDataFrame(list(zip(crowded, files, firsts)), "day date, _files long, _first long")
 
     def into_files(rows: DataFrame) -> DataFrame:
-        file = F.pmod(F.xxhash64("batch_file", "row_index"), F.col("_files"))
-        dealt = rows.join(F.broadcast(needed), "day").withColumn("_file", file)
-        return dealt.repartition(sum(max(n, 1) for n in crowded.values()), "day", "_file").select(*rows.columns)
+        # Each file has a task of its own, so a task never sorts more than one file's rows.
+        file = F.col("_first") + F.pmod(F.xxhash64("batch_file", "row_index"), F.col("_files"))
+        dealt = rows.join(F.broadcast(needed), "day").withColumn("_file", file.cast("int"))
+        return dealt.repartitionById(sum(files), "_file").select(*rows.columns)
 
     days = list(crowded)
     rows = read_landed_trades(spark, lake).where(F.col("day").isin(days))

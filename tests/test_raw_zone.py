@@ -101,3 +101,15 @@ def test_stopped_compaction_loses_nothing(spark, monkeypatch):
     monkeypatch.undo()
     raw_zone.compact_raw_zone(spark, lake)
     assert landed(spark, lake) == ALL
+
+
+def test_a_large_day_gets_as_many_files_as_its_size_needs(spark):
+    lake = new_run_lake(spark, "large-day")
+    rows = spark.range(4000).selectExpr(
+        "'a' AS batch_file", "id AS row_index", "timestamp'2024-02-05 10:00:00' AS event_time", "date'2024-02-05' AS day", "'ABC' AS symbol",
+        "rand(1) AS price", "id AS size", "'BUY' AS side", "'X' AS venue", "'made up' AS source",
+    )
+    lake_module.write_partitioned(rows.repartition(40), lake.raw_trades, ("day",))
+    needed = -(-sum(r.bytes for r in raw_zone.file_sizes(spark, lake).collect()) // 10_000)
+    raw_zone.compact_raw_zone(spark, lake, file_bytes=10_000)
+    assert raw_zone.file_sizes(spark, lake).count() == needed > 5
