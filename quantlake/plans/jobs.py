@@ -116,6 +116,22 @@ def land_batches(
     write_partitioned(rows.hint("rebalance", F.col(day)), path, (day,), sort_by=sort_by, mode="append")
 
 
+def land_counted(
+    rows: DataFrame, path: str, day: str, unit: tuple[str, ...] = ("batch_file",), sort_by: tuple[str, ...] = (),
+) -> DataFrame:
+    """:func:`land_batches`, returning the row counts of ``rows`` by day and unit.
+
+    Rows for a new table are written first and counted there, so that raw records are parsed once.
+    """
+    spark = rows.sparkSession
+    if table_exists(spark, path):
+        counts = row_counts(rows, day, *unit)
+        land_batches(rows, counts, path, day, unit, sort_by)
+        return counts
+    write_partitioned(rows.hint("rebalance", F.col(day)), path, (day,), sort_by=sort_by, mode="append")
+    return row_counts(spark.read.schema(rows.schema).parquet(path), day, *unit)
+
+
 def land_tracked(trades: DataFrame, lake: Lake) -> tuple[int, int]:
     """Add trades to the raw zone, those of each batch file and symbol once; returns their rows and symbols.
 
@@ -124,8 +140,7 @@ def land_tracked(trades: DataFrame, lake: Lake) -> tuple[int, int]:
     batches are left out.
     """
     trades = without_withdrawn(trades, lake)
-    counts = row_counts(trades, "day", "batch_file", "symbol")
-    land_batches(trades, counts, lake.raw_trades, "day", ("batch_file", "symbol"), sort_by=RAW_ORDER)
+    counts = land_counted(trades, lake.raw_trades, "day", ("batch_file", "symbol"), sort_by=RAW_ORDER)
     return tuple(counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_distinct("symbol")).first())
 
 
@@ -147,8 +162,7 @@ def land_trades(spark: SparkSession, ticks: DataFrame, config: DataFrame, lake:
 
 def _land_quarantine(ticks: DataFrame, lake: Lake) -> int:
     rejected = with_arrival_day(quarantined_ticks(ticks))
-    counts = row_counts(rejected, "arrival_day", "batch_file")
-    land_batches(rejected, counts, lake.quarantine, "arrival_day")
+    counts = land_counted(rejected, lake.quarantine, "arrival_day")
     return counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
 
 

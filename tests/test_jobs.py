@@ -181,3 +181,16 @@ def test_landing_file_counts_follow_days_not_batches(spark, small_dir):
     files = _files_by_day(lake.raw_trades.replace("file:", ""))
     assert files and max(map(len, files.values())) <= 2
     assert ticks.select("batch_file").distinct().count() > 2 * len(files)
+
+
+def test_first_landing_computes_rows_once(spark):
+    lake, computed = new_run_lake(spark, "once"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.sql("SELECT 'a' AS batch_file, id, date'2024-02-05' AS day FROM range(10)").mapInPandas(counted, "batch_file string, id long, day date")
+    counts = jobs.land_counted(rows, lake.path("rows"), "day")
+    assert [r["count"] for r in counts.collect()] == [10] and computed.value == 10
