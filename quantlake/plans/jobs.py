@@ -33,6 +33,7 @@ from quantlake.sources.lake import (
     read_partitions,
     replace_partitions,
     scratch_root,
+    stage,
     table_exists,
     write_partitioned,
 )
@@ -334,6 +335,12 @@ def refresh_lake(
 FEATURE_LOOKBACK_BARS = 21
 
 
+def _day_contents(features: DataFrame) -> set[tuple]:
+    """Per day the number of feature rows and two combined hashes of them, which together stand for its content."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *schemas.FEATURE_COLUMNS)) for seed in (0, 1)]
+    return {tuple(row) for row in features.groupBy("day").agg(F.count(F.lit(1)), *hashes).collect()}
+
+
 def refresh_features_incremental(spark: SparkSession, lake: Lake, changed_bars: DataFrame | None) -> list:
     """Recompute only the feature rows that can change after the bars ``changed_bars``
     (``symbol``, ``bar_start_time``) were added or revised.
@@ -380,16 +387,13 @@ def refresh_features_incremental(spark: SparkSession, lake: Lake, changed_bars:
         feat.ml_features(region).join(bounds_b, "symbol")
         .where(F.col("bar_start_time") >= F.col("_out")).select(*schemas.FEATURE_COLUMNS)
     )
+    # Read for the comparison and for the new content of the days, but computed once.
+    fresh = spark.read.schema(fresh.schema).parquet(stage(fresh))
     stored = read_features(spark, lake)
     stored_region = (
         stored.where(F.col("day") >= F.lit(first_day)).join(bounds_b, "symbol").where(F.col("bar_start_time") >= F.col("_out")).select(*schemas.FEATURE_COLUMNS)
     )
-    diff_days = (
-        fresh.exceptAll(stored_region).select("day")
-        .unionByName(stored_region.exceptAll(fresh).select("day"))
-        .distinct()
-    )
-    days = [r["day"] for r in diff_days.collect()]
+    days = sorted({day for day, *_ in _day_contents(fresh) ^ _day_contents(stored_region)})
     if not days:
         return []
     # New content of a rewritten day: stored rows outside the recomputed region plus fresh rows.
@@ -398,8 +402,7 @@ def refresh_features_incremental(spark: SparkSession, lake: Lake, changed_bars:
         .where(F.col("_out").isNull() | (F.col("bar_start_time") < F.col("_out")))
         .select(*schemas.FEATURE_COLUMNS)
     )
-    staged = fresh.where(F.col("day").isin(days)).unionByName(outside)
-    replace_partitions(staged, lake.features, "day", days, sort_by=tuple(key))
+    replace_partitions(fresh.where(F.col("day").isin(days)).unionByName(outside), lake.features, "day", days, sort_by=tuple(key))
     return days
 
 

@@ -111,12 +111,11 @@ def start_bars_stream(
     writes the same tables again.
     """
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        bars = bars_from_state(batch)
+        bars = bars_from_state(batch).persist()
         days = upsert_by_key(spark, bars, lake.bars, ["symbol", "bar_start_time"], schemas.BARS, ("day",))
         if with_features and days:
             refresh_features_incremental(spark, lake, bars.select("symbol", "bar_start_time"))
-        batch.unpersist()
+        bars.unpersist()
 
     writer = (
         streaming_bar_state(ticks).writeStream.outputMode("update")

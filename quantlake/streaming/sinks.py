@@ -8,11 +8,14 @@ is re-run after a failure writes exactly the same table again.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quantlake.operators.joins import anti_join_small
+from quantlake.operators.joins import broadcast_if_small
 from quantlake.sources.lake import finish_pending_write, read_partitions, replace_partitions, scratch_root, table_exists, write_partitioned
 
 
@@ -49,9 +52,9 @@ def upsert_by_key(
             stored = stored.where(F.col(c).isin(sorted({values[i] for values in touched})))
     if stored is not None:
         stored = stored.select(*schema.fieldNames())
-        keys = updates.select(*key).withColumn("_k", F.struct(*key)).select("_k")
-        kept = anti_join_small(stored.withColumn("_k", F.struct(*key)), keys, "_k").drop("_k")
-        combined = kept.unionByName(updates)
+        keys = broadcast_if_small(updates.select(*[F.col(c).alias(f"_{c}") for c in key]))
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
+        combined = stored.join(keys, same, "left_anti").unionByName(updates)
     if len(partition_by) == 1:
         replace_partitions(combined, path, partition_by[0], [v[0] for v in touched], sort_by=tuple(key))
         return touched

@@ -194,3 +194,26 @@ def test_first_landing_computes_rows_once(spark):
     rows = spark.sql("SELECT 'a' AS batch_file, id, date'2024-02-05' AS day FROM range(10)").mapInPandas(counted, "batch_file string, id long, day date")
     counts = jobs.land_counted(rows, lake.path("rows"), "day")
     assert [r["count"] for r in counts.collect()] == [10] and computed.value == 10
+
+
+def test_feature_refresh_computes_rows_once(spark, small_dir, monkeypatch):
+    lake = new_run_lake(spark, "t-refresh-once")
+    bars = ohlcv_bars(valid_trades(read_ticks(spark, small_dir)))
+    last = bars.agg(F.max("day")).first()[0]
+    jobs.write_partitioned(bars, lake.bars)
+    jobs.build_features(spark, bars.where(F.col("day") < last), lake)
+    computed, asked = spark.sparkContext.accumulator(0), []
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    def counted(rows, **options):
+        asked.append(ml_features(rows, **options))
+        return asked[-1].mapInArrow(count, asked[-1].schema)
+
+    monkeypatch.setattr(jobs.feat, "ml_features", counted)
+    assert last in jobs.refresh_features_incremental(spark, lake, bars.where(F.col("day") == last))
+    assert computed.value == sum(rows.count() for rows in asked) > 0
+    assert _same(jobs.read_features(spark, lake), ml_features(bars))
