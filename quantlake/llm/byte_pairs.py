@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -30,7 +31,9 @@ from quantlake.llm.tables import read_table
 
 #: How texts are cut into words: contractions, letters, digits or other characters after at most one space, white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Words that a task remembers before it forgets them all, and characters of text that it encodes together.
+#: The same for texts of ASCII characters only, which Python's own expressions cut several times faster.
+ASCII_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
+#: Words that a task remembers before it forgets those not met since the last time, and characters of text that it encodes together.
 _REMEMBERED, _TOGETHER = 200_000, 1 << 20
 _END, _GONE = -1, -2
 
@@ -84,6 +87,12 @@ class Vocabulary:
         single = {value[0]: i for i, value in self.bytes_of.items() if len(value) == 1}
         return np.array([single[byte] for byte in range(256)])
 
+    @cached_property
+    def byte_ranks(self) -> np.ndarray:
+        """Rank of each pair of bytes, -1 if they are not merged."""
+        ids = self.byte_ids.tolist()
+        return np.array([[self.ranks.get((a, b), -1) for b in ids] for a in ids])
+
     def encode_words(self, words: Sequence[bytes]) -> list[np.ndarray]:
         """Token ids of words that are merged each by itself."""
         if not words:
@@ -93,13 +102,15 @@ class Vocabulary:
         token = np.full(ends[-1], _END)
         inside = np.ones(len(token), bool)
         inside[ends - 1] = False
-        token[inside] = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-        token = token.tolist()
+        byte = np.zeros(len(token), np.uint8)
+        byte[inside] = np.frombuffer(b"".join(words), np.uint8)
+        token[inside] = self.byte_ids[byte[inside]]
+        rank_at = np.where(inside[:-1] & inside[1:], self.byte_ranks[byte[:-1], byte[1:]], -1)
+        by_rank = np.argsort(rank_at, kind="stable")
+        found, starts = np.unique(rank_at[by_rank], return_index=True)
+        places = {rank: part.tolist() for rank, part in zip(found.tolist(), np.split(by_rank, starts[1:])) if rank >= 0}
+        token, ranks = token.tolist(), self.ranks
         after, before = list(range(1, len(token) + 1)), list(range(-1, len(token) - 1))
-        ranks, places = self.ranks, {}
-        for at, pair in enumerate(zip(token, token[1:])):
-            if (rank := ranks.get(pair)) is not None:
-                places.setdefault(rank, []).append(at)
         active = list(places)
         heapq.heapify(active)
 
@@ -131,25 +142,30 @@ class Encoder:
     """Encodes texts one group after another and remembers the words it has seen."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self.known = vocabulary, {}
-        self.words = regex.compile(WORDS)
+        self.vocabulary, self.known, self.older = vocabulary, {}, {}
+        self.words, self.ascii_words = regex.compile(WORDS), re.compile(ASCII_WORDS, re.ASCII)
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if longest_first else None
         self.special_ids = {text: np.array([i], "<u4").tobytes() for text, i in vocabulary.special.items()}
 
+    def _words(self, text: str) -> list[str]:
+        return (self.ascii_words if text.isascii() else self.words).findall(text)
+
     def _cut(self, text: str) -> list[str]:
         if not self.special or not any(token in text for token in self.special_ids):
-            return self.words.findall(text)
+            return self._words(text)
         parts = self.special.split(text)
-        return [word for i, part in enumerate(parts) for word in ([part] if i % 2 else self.words.findall(part))]
+        return [word for i, part in enumerate(parts) for word in ([part] if i % 2 else self._words(part))]
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Packed token ids of each text."""
         cut = [self._cut(text) for text in texts]
         if len(self.known) > _REMEMBERED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         self.known |= self.special_ids
-        new = list(dict.fromkeys(word for words in cut for word in set(words).difference(self.known)))
+        new = dict.fromkeys(word for words in cut for word in set(words).difference(self.known))
+        self.known |= {word: self.older[word] for word in new.keys() & self.older.keys()}
+        new = [word for word in new if word not in self.known]
         for word, ids in zip(new, self.vocabulary.encode_words([word.encode() for word in new])):
             self.known[word] = ids.astype("<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]

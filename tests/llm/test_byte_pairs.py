@@ -54,3 +54,14 @@ def test_texts_without_new_words(library):
 def test_other_models_are_refused():
     with pytest.raises(ValueError):
         Vocabulary.load(PATH.with_name("word_bpe_49k.json"))
+
+
+def test_frequent_words_are_encoded_once(monkeypatch, library):
+    monkeypatch.setattr("quantlake.llm.byte_pairs._REMEMBERED", 4)
+    encoded, encode_words = [], Vocabulary.encode_words
+    monkeypatch.setattr(Vocabulary, "encode_words", lambda self, words: encoded.extend(words) or encode_words(self, words))
+    encoder = Encoder(Vocabulary.load(PATH))
+    texts = [f"often seen{chr(97 + i) * 3} é" for i in range(20)]
+    got = [np.frombuffer(encoder.encode([text])[0], "<u4").tolist() for text in texts]
+    assert got == expected(library, texts)
+    assert encoded.count(b"often") == 1
