@@ -11,9 +11,8 @@ stopped job resumes where it left off:
 
 No watermark is set, because a trade may arrive arbitrarily late and must
 still count; aggregation state therefore holds one entry per bar (or per
-symbol), the same size as the table it maintains. Run these jobs with the
-RocksDB state store (see :mod:`quantlake.session`) so that state lives on
-local disk rather than on the executor heap.
+symbol), the same size as the table it maintains. The state of all bars can
+outgrow the executor heap, so it is kept on local disk (see :mod:`quantlake.session`).
 """
 
 from __future__ import annotations
@@ -28,7 +27,8 @@ from quantlake.operators import watchlist
 from quantlake.operators.bars import bar_state, bars_from_state
 from quantlake.operators.normalize import quarantined_ticks, valid_trades, with_arrival_day
 from quantlake.plans.jobs import refresh_features_incremental
-from quantlake.sources.lake import Lake, read_partitioned
+from quantlake.session import state_on_disk
+from quantlake.sources.lake import Lake, read_partitioned, stage
 from quantlake.streaming.sinks import upsert_by_key
 
 
@@ -111,18 +111,20 @@ def start_bars_stream(
     writes the same tables again.
     """
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        bars = bars_from_state(batch).persist()
+        # Written down first: each further use of the micro-batch would fold its trades into the state anew.
+        folder = stage(bars_from_state(batch).select(*schemas.BARS.fieldNames()))
+        bars = spark.read.schema(schemas.BARS).parquet(folder)
         days = upsert_by_key(spark, bars, lake.bars, ["symbol", "bar_start_time"], schemas.BARS, ("day",))
         if with_features and days:
             refresh_features_incremental(spark, lake, bars.select("symbol", "bar_start_time"))
-        bars.unpersist()
 
     writer = (
         streaming_bar_state(ticks).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(upsert)
     )
-    return _trigger(writer, available_now, processing_time).start()
+    with state_on_disk(spark):
+        return _trigger(writer, available_now, processing_time).start()
 
 
 def start_latest_close_stream(

@@ -71,3 +71,27 @@ def test_latest_close_and_counts_streams(spark, waves):
     counts = valid_trades(ticks).groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_trades"), F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("total_size"))
     assert _same(spark.read.schema(schemas.TRADE_COUNTS).parquet(lake.path("live", "counts")), counts)
+
+
+def test_bars_stream_folds_each_batch_once_with_its_state_on_disk(spark, waves, monkeypatch):
+    computed, queries = spark.sparkContext.accumulator(0), []
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    finished = stream.bars_from_state
+    monkeypatch.setattr(stream, "bars_from_state", lambda state: finished(state.mapInArrow(count, state.schema)))
+
+    def start(src, lake):
+        queries.append(stream.start_bars_stream(spark, src, lake, lake.path("_ck")))
+        return queries[-1:]
+
+    lake = _run(spark, waves, "t-stream-once", start)
+    states = [state for query in queries for progress in query.recentProgress for state in progress.stateOperators]
+    assert computed.value == sum(state.numRowsUpdated for state in states) > 0
+    assert all(any(name.startswith("rocksdb") for name in state.customMetrics) for state in states)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+    assert _same(jobs.read_bars(spark, lake), ohlcv_bars(valid_trades(waves[0])))
