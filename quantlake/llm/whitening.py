@@ -166,7 +166,7 @@ def whitened_vectors(embeddings: DataFrame, components: int = COMPONENTS) -> Dat
     vectors = vectors.filter(F.size("x") == (lengths["size"] if lengths else 0))
     whitening = fit(materialised(vectors.select("x").distinct()), components)
     if whitening is None:
-        return spark.createDataFrame([], embeddings.select("vec_id").schema.add("component", "int").add("n", "long").add("deviation", "long")
+        return spark.createDataFrame([], embeddings.select("vec_id").schema.add("component", "integer").add("n", "long").add("deviation", "long")
                                      .add("whitened", "double").add("explained", "double").add("identity_error", "double"))
     shares = F.array(*[F.lit(None if share != share else float(share)).cast("double") for share in whitening.explained[:components]])
     results = vectors.select("vec_id", whiten("x", whitening, components).alias("r"))
