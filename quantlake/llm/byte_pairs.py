@@ -23,17 +23,17 @@ from functools import cached_property
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from quantlake.llm.tables import read_table
+from quantlake.llm.tables import in_parts, read_table
 
 #: How texts are cut into words: contractions, letters, digits or other characters after at most one space, white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: The same for texts of ASCII characters only, which Python's own expressions cut several times faster.
 ASCII_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
-#: Words that a task remembers before it forgets those not met since the last time, and characters of text that it encodes together.
+#: Words that a task remembers before it forgets those not met since the last time, and bytes of text that it encodes together.
 _REMEMBERED, _TOGETHER = 200_000, 1 << 20
 _END, _GONE = -1, -2
 
@@ -93,6 +93,10 @@ class Vocabulary:
         ids = self.byte_ids.tolist()
         return np.array([[self.ranks.get((a, b), -1) for b in ids] for a in ids])
 
+    def decode(self, ids: bytes) -> str:
+        """The text that packed token ids stand for, special tokens included; bytes that are no UTF-8 become U+FFFD."""
+        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
     def encode_words(self, words: Sequence[bytes]) -> list[np.ndarray]:
         """Token ids of words that are merged each by itself."""
         if not words:
@@ -171,47 +175,25 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
 
-def encode(text: str | Column, vocabulary) -> Column:
-    """Packed token ids of a text, with a broadcast :class:`Vocabulary`; a missing text has none."""
-    @F.pandas_udf(T.BinaryType())
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(vocabulary.value)
-        for batch in batches:
-            out, held, size = [], [], 0
-            for text in batch:
-                held.append(text)
-                size += len(text)
-                if size >= _TOGETHER:
-                    out += encoder.encode(held)
-                    held, size = [], 0
-            yield pd.Series(out + encoder.encode(held), dtype=object)
-
-    # Called nondeterministic so that Spark does not encode anew for each use of the result.
-    return encoded.asNondeterministic()(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
-
-
-def decode(ids: str | Column, vocabulary) -> Column:
-    """The text that packed token ids stand for, special tokens included; bytes that are no UTF-8 become U+FFFD."""
-    @F.pandas_udf(T.StringType())
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bytes_of = vocabulary.value.bytes_of
-        for batch in batches:
-            yield pd.Series([
-                b"".join(map(bytes_of.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace") for packed in batch
-            ], dtype=object)
-
-    return decoded(ids)
-
-
 def encoded_texts(docs: DataFrame, vocabulary_path: str | Path) -> DataFrame:
     """(doc_id, ids, decoded): each text of ``docs`` as packed token ids, and the text decoded from them.
 
     A missing text is an empty one; each row stays, other columns are left out.
     The vocabulary file is read once by Spark's driver and sent to the executors.
+    One Python worker encodes and decodes a task's texts, part by part.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(vocabulary_path))
-    encoded = docs.select("doc_id", encode("text", vocabulary).alias("ids"))
-    return encoded.select("doc_id", "ids", decode("ids", vocabulary).alias("decoded"))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(vocabulary.value)
+        for part in in_parts(batches, "text", _TOGETHER):
+            ids = encoder.encode(part["text"].to_pylist())
+            decoded = pa.array(map(vocabulary.value.decode, ids), pa.string())
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary()), decoded], ["doc_id", "ids", "decoded"])
+
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    columns = [texts.schema["doc_id"], T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())]
+    return texts.mapInArrow(encoded, T.StructType(columns))
 
 
 def token_digests(docs: DataFrame, vocabulary_path: str | Path) -> DataFrame:

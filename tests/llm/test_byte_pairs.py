@@ -65,3 +65,10 @@ def test_frequent_words_are_encoded_once(monkeypatch, library):
     got = [np.frombuffer(encoder.encode([text])[0], "<u4").tolist() for text in texts]
     assert got == expected(library, texts)
     assert encoded.count(b"often") == 1
+
+
+def test_one_python_step_encodes_and_decodes(spark, capsys):
+    """Each further step keeps a worker of its own, with the vocabulary and a batch of texts, in every running task."""
+    encoded_texts(spark.createDataFrame([(1, "a")], "doc_id long, text string"), PATH).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
