@@ -10,7 +10,7 @@ Unicode tables or locale settings. Two kinds of words are in use:
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,7 +70,7 @@ class HashedTexts:
         return mix(self.first_bytes & _KEEP[size])
 
 
-def hashed_texts(texts: Sequence[bytes | None], separators: bytes = PLAIN) -> Iterator[HashedTexts]:
+def hashed_texts(texts: Iterable[bytes | None], separators: bytes = PLAIN) -> Iterator[HashedTexts]:
     """64-bit hashes of all words of all texts, in order; a missing text has no words."""
     held: list[bytes] = []
     size = 0

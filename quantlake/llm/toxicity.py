@@ -9,14 +9,14 @@ one word skipped, and word beginnings, which carry over to unseen endings.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from quantlake.llm.tables import read_table, utf8
+from quantlake.llm.tables import in_parts, read_table, utf8
 from quantlake.llm.text import MULTIPLIER, HashedTexts, hashed_texts, mix
 
 #: Labelled documents that one model is fitted on, at most; a larger set is thinned by a hash of the id.
@@ -25,6 +25,8 @@ TRAINING_ROWS = 20_000
 FEATURE_BITS = 22
 #: UTF-8 bytes of a word that count as its beginning.
 STEM_BYTES = 6
+#: Bytes of text whose features leave a task together.
+_TOGETHER = 1 << 20
 
 _SHIFT = np.uint64(64 - FEATURE_BITS)
 
@@ -56,7 +58,7 @@ class LinearModel:
     weights: np.ndarray
     bias: float
 
-    def scores(self, texts: Sequence[bytes | None]) -> np.ndarray:
+    def scores(self, texts: Iterable[bytes | None]) -> np.ndarray:
         """Score of every text; a feature counts once per text, however often it occurs."""
         weight = np.zeros(2**FEATURE_BITS, np.float32)
         weight[self.features] = self.weights
@@ -121,20 +123,23 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     chosen = thinned(labels.select("doc_id", "toxic").dropna(), "doc_id", training_rows)
     sample = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
 
-    @F.pandas_udf(T.BinaryType())
-    def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([row.tobytes() for part in hashed_texts(texts) for row in distinct_features(part)], dtype=object)
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_parts(batches, "text", _TOGETHER):
+            features = [row.tobytes() for texts in hashed_texts(part["text"].to_pylist()) for row in distinct_features(texts)]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["toxic"], pa.array(features, pa.binary())], ["doc_id", "toxic", "features"])
 
-    def fit(batches):
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, marks = [], []
         for batch in batches:
-            rows += [np.frombuffer(row, np.int32) for row in batch["features"]]
-            marks += batch["toxic"].tolist()
+            rows += [np.frombuffer(row.as_buffer(), np.int32) for row in batch["features"]]  # views, not copies
+            marks += batch["toxic"].to_pylist()
         model = ftrl(rows, np.array(marks, float))
-        yield pd.DataFrame({"feature": np.append(model.features, -1), "weight": np.append(model.weights, model.bias)})
+        yield pa.RecordBatch.from_pydict({"feature": np.append(model.features, -1), "weight": np.append(model.weights, model.bias)})
 
-    ordered = sample.select("doc_id", "toxic", found("text").alias("features")).repartition(1).sortWithinPartitions("doc_id", "features")
-    weights = ordered.mapInPandas(fit, "feature long, weight double").toPandas().sort_values("feature")
+    sample = sample.select("doc_id", "toxic", "text")
+    columns = [sample.schema["doc_id"], sample.schema["toxic"], T.StructField("features", T.BinaryType())]
+    ordered = sample.mapInArrow(found, T.StructType(columns)).repartition(1).sortWithinPartitions("doc_id", "features")
+    weights = ordered.mapInArrow(fit, "feature long, weight double").toPandas().sort_values("feature")
     if weights.empty:
         return ftrl([], np.empty(0))
     values = weights["weight"].to_numpy()
@@ -144,9 +149,9 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
 def toxicity(text: str | Column, model: LinearModel) -> Column:
     """Score (0 to 1) of a text; missing and empty texts get the model's base score."""
 
-    @F.pandas_udf(T.DoubleType())
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(texts))
+    @F.arrow_udf(T.DoubleType())
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(text.as_py() for text in texts))
 
     return score(utf8(text))
 
