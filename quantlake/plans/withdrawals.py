withdraw_trade_batches: batch names are tested once per file, not in every row

Symptom: Withdrawing batches spent most of its time on finding the days they lie in.
Evidence: The time stamp was parsed out of the file name in each of 4.1 million landed trades and 1.2 million rows of bar state; over the trades alone this took 22 task seconds, the slowest stage of the run.
Fix: Days and batch files are listed first, the names in this short list are tested, and the rows of the touched days are joined with it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2167 -> 1659 s, shuffle 3.79 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 3.30 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 8934 -> 6904 s, shuffle 20.48 -> 20.29 GB, spill 5.82 -> 6.08 GB, read 17.00 -> 17.04 GB, longest task 53 -> 28 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1951 -> 1663 s, shuffle 3.46 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.26 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake.operators.bars import bars_from_state, merge_bar_state
+from quantlake.operators.joins import semi_join_small
 from quantlake.plans import jobs
-from quantlake.sources.lake import Lake, finish_pending_write, replace_partitions, scratch_root, table_exists
+from quantlake.sources.lake import Lake, finish_pending_write, replace_partitions, table_exists
 from quantlake.sources.withdrawn import is_withdrawn, record_withdrawal, without_withdrawn
 
 _BAR_ORDER = ("symbol", "bar_start_time")
@@ -52,13 +53,15 @@ def _withdraw_from_bars(spark: SparkSession, lake: Lake) -> tuple[list, list]:
     state_path = jobs.bar_state_path(lake)
     for path in (state_path, lake.bars):
         finish_pending_write(spark, path, ("day",), _BAR_ORDER)
-    scratch_root(spark)
     state = spark.read.parquet(state_path).withColumn("day", F.col("day").cast("date"))
-    touched = state.where(is_withdrawn(spark, lake)).select(*_BAR_ORDER, "day").distinct().checkpoint(eager=True)
-    days = _days(touched)
+    files = jobs.row_counts(state, "day", "batch_file")
+    withdrawn = files.where(is_withdrawn(spark, lake))
+    days = _days(withdrawn)
     if not days:
         return [], []
-    remaining = without_withdrawn(state.where(F.col("day").isin(days)), lake).checkpoint(eager=True)
+    state = state.where(F.col("day").isin(days))
+    touched = semi_join_small(state, withdrawn, "batch_file").select(*_BAR_ORDER)
+    remaining = without_withdrawn(state, lake, files).checkpoint(eager=True)
     bars = bars_from_state(merge_bar_state(remaining.drop("batch_file")))
     stored = jobs.read_bars(spark, lake).where(F.col("day").isin(days)).select(*bars.columns)
     bar_days = _days(bars.exceptAll(stored).unionByName(stored.exceptAll(bars)))
@@ -72,8 +75,9 @@ def _withdraw_from_bars(spark: SparkSession, lake: Lake) -> tuple[list, list]:
 def _withdraw_from_trades(spark: SparkSession, lake: Lake) -> list:
     finish_pending_write(spark, lake.raw_trades, ("day",), jobs.RAW_ORDER)
     trades = jobs.read_landed_trades(spark, lake)
-    days = _days(trades.where(is_withdrawn(spark, lake)))
+    files = jobs.row_counts(trades, "day", "batch_file")
+    days = _days(files.where(is_withdrawn(spark, lake)))
     if days:
-        remaining = without_withdrawn(trades.where(F.col("day").isin(days)), lake)
+        remaining = without_withdrawn(trades.where(F.col("day").isin(days)), lake, files)
         replace_partitions(remaining.hint("rebalance", F.col("day")), lake.raw_trades, "day", days, jobs.RAW_ORDER)
     return days

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake.functions import batch_arrival_time
+from quantlake.operators.joins import anti_join_small
 from quantlake.sources.lake import Lake, table_exists
 
 _RANGES = "first_second long, last_second long"
@@ -47,7 +48,15 @@ def is_withdrawn(spark: SparkSession, lake: Lake) -> Column | None:
     return F.coalesce(reduce(lambda a, b: a | b, spans), F.lit(False)) if spans else None
 
 
-def without_withdrawn(rows: DataFrame, lake: Lake) -> DataFrame:
-    """The ``rows`` whose ``batch_file`` is not withdrawn from the lake."""
+def without_withdrawn(rows: DataFrame, lake: Lake, files: DataFrame | None = None) -> DataFrame:
+    """The ``rows`` whose ``batch_file`` is not withdrawn from the lake.
+
+    ``files`` may list the batch files of ``rows``, computed before; then each of
+    them is tested once, and not its name in every row.
+    """
     gone = is_withdrawn(rows.sparkSession, lake)
-    return rows if gone is None else rows.where(~gone)
+    if gone is None:
+        return rows
+    if files is None:
+        return rows.where(~gone)
+    return anti_join_small(rows, files.where(gone), "batch_file").select(*rows.columns)

@@ -3,11 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from quantlake import schemas
 from quantlake.plans import jobs, withdrawals
 from quantlake.sources.lake import new_run_lake
-from quantlake.sources.withdrawn import record_withdrawal
+from quantlake.sources.withdrawn import record_withdrawal, without_withdrawn
 
 UTC = dt.timezone.utc
 SPAN = (dt.datetime(2024, 2, 6, 0, 0, 1, tzinfo=UTC), dt.datetime(2024, 2, 6, 12, tzinfo=UTC))
@@ -100,3 +101,16 @@ def test_a_span_needs_time_zones_and_order(spark):
     for first, last in [(SPAN[1], SPAN[0]), (dt.datetime(2024, 2, 6), SPAN[1])]:
         with pytest.raises(ValueError):
             record_withdrawal(spark, lake, first, last)
+
+
+def test_names_of_listed_files_are_not_tested_in_every_row(spark):
+    lake = new_run_lake(spark, "t-files")
+    record_withdrawal(spark, lake, *SPAN)
+    # Made-up names: the third has a stamp within the span that is no time.
+    names = [FAULTY, "no stamp", "trades_batch_20240206T106100Z.parquet", None]
+    rows = spark.range(8).select("id", F.get(F.array(*map(F.lit, names)), F.col("id") % 4).alias("batch_file"))
+    kept = without_withdrawn(rows, lake, jobs.row_counts(rows, "batch_file"))
+    assert sorted(kept.collect()) == sorted(without_withdrawn(rows, lake).collect())
+    assert {row.id for row in kept.collect()} == {1, 2, 3, 5, 6, 7}
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Range") < plan.index("regexp_extract")
