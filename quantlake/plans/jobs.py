withdraw_trade_batches: bars of the touched days are merged and compared once

Symptom: After a withdrawal the remaining bars were computed again for each step that used them.
Evidence: The plan merged the bar state for both directions of a row-by-row difference and once more for the write, read the stored bars twice, and shuffled both tables whole to compare them.
Fix: The bars are written to the scratch folder once; the days to rewrite come from one row count and hash per day and table, as the feature refresh already does.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2167 -> 1659 s, shuffle 3.79 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 3.30 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 8934 -> 6904 s, shuffle 20.48 -> 20.29 GB, spill 5.82 -> 6.08 GB, read 17.00 -> 17.04 GB, longest task 53 -> 28 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1951 -> 1663 s, shuffle 3.46 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.26 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -335,10 +335,15 @@ def refresh_lake(
 FEATURE_LOOKBACK_BARS = 21
 
 
-def _day_contents(features: DataFrame) -> set[tuple]:
-    """Per day the number of feature rows and two combined hashes of them, which together stand for its content."""
-    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *schemas.FEATURE_COLUMNS)) for seed in (0, 1)]
-    return {tuple(row) for row in features.groupBy("day").agg(F.count(F.lit(1)), *hashes).collect()}
+def changed_days(rows: DataFrame, stored: DataFrame) -> list:
+    """Days on which two tables with the same columns and no repeated row differ; each table is read once."""
+    return sorted({day for day, *_ in _day_contents(rows) ^ _day_contents(stored.select(*rows.columns))})
+
+
+def _day_contents(rows: DataFrame) -> set[tuple]:
+    """Per day the number of rows and two combined hashes of them, which together stand for its content."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *rows.columns)) for seed in (0, 1)]
+    return {tuple(row) for row in rows.groupBy("day").agg(F.count(F.lit(1)), *hashes).collect()}
 
 
 def refresh_features_incremental(spark: SparkSession, lake: Lake, changed_bars: DataFrame | None) -> list:
@@ -393,7 +398,7 @@ def refresh_features_incremental(spark: SparkSession, lake: Lake, changed_bars:
     stored_region = (
         stored.where(F.col("day") >= F.lit(first_day)).join(bounds_b, "symbol").where(F.col("bar_start_time") >= F.col("_out")).select(*schemas.FEATURE_COLUMNS)
     )
-    days = sorted({day for day, *_ in _day_contents(fresh) ^ _day_contents(stored_region)})
+    days = changed_days(fresh, stored_region)
     if not days:
         return []
     # New content of a rewritten day: stored rows outside the recomputed region plus fresh rows.

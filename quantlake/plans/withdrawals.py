@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quantlake.operators.bars import bars_from_state, merge_bar_state
 from quantlake.operators.joins import semi_join_small
 from quantlake.plans import jobs
-from quantlake.sources.lake import Lake, finish_pending_write, replace_partitions, table_exists
+from quantlake.sources.lake import Lake, finish_pending_write, replace_partitions, stage, table_exists
 from quantlake.sources.withdrawn import is_withdrawn, record_withdrawal, without_withdrawn
 
 _BAR_ORDER = ("symbol", "bar_start_time")
@@ -63,8 +63,9 @@ def _withdraw_from_bars(spark: SparkSession, lake: Lake) -> tuple[list, list]:
     touched = semi_join_small(state, withdrawn, "batch_file").select(*_BAR_ORDER)
     remaining = without_withdrawn(state, lake, files).checkpoint(eager=True)
     bars = bars_from_state(merge_bar_state(remaining.drop("batch_file")))
-    stored = jobs.read_bars(spark, lake).where(F.col("day").isin(days)).select(*bars.columns)
-    bar_days = _days(bars.exceptAll(stored).unionByName(stored.exceptAll(bars)))
+    # Read for the comparison and for the new content of the days, but computed once.
+    bars = spark.read.schema(bars.schema).parquet(stage(bars))
+    bar_days = jobs.changed_days(bars, jobs.read_bars(spark, lake).where(F.col("day").isin(days)))
     if bar_days:
         replace_partitions(bars.where(F.col("day").isin(bar_days)), lake.bars, "day", bar_days, _BAR_ORDER)
     feature_days = jobs.refresh_features_incremental(spark, lake, touched) if table_exists(spark, lake.features) else []

@@ -114,3 +114,12 @@ def test_names_of_listed_files_are_not_tested_in_every_row(spark):
     assert {row.id for row in kept.collect()} == {1, 2, 3, 5, 6, 7}
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Range") < plan.index("regexp_extract")
+
+
+def test_days_with_a_new_lost_or_revised_row_have_changed(spark):
+    schema = "day date, symbol string, price double"
+    d = [dt.date(2024, 2, n) for n in range(1, 7)]
+    stored = [(d[0], "AA", 0.0), (d[1], "AA", 1.0), (d[2], "AA", None), (d[3], "AA", 1.0), (d[4], "AA", 1.0), (d[4], "BB", 2.0)]
+    rows = [(d[0], "AA", -0.0), (d[1], "AA", 1.5), (d[2], "AA", None), (d[4], "BB", 2.0), (d[4], "AA", 1.0), (d[5], "AA", 1.0)]
+    stored = spark.createDataFrame(stored, schema).select("price", "symbol", "day")
+    assert jobs.changed_days(spark.createDataFrame(rows, schema), stored) == [d[1], d[3], d[5]]
